@@ -13,8 +13,6 @@ batched pandas UDF over an array of cells. Everything else is JVM-side.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,16 +56,24 @@ def _negated_class(chars: str) -> str:
 OUTSIDE_WINDOWS_1252 = _negated_class(_windows_1252_characters())
 
 
-def _nfkc_list(values):
-    if values is None:
-        return None
-    return [None if v is None else unicodedata.normalize("NFKC", v) for v in values]
+def _nfkc_udf():
+    # The body is defined inside this factory so that it is shipped to the
+    # executors by value: they need no copy of this package to run it.
+    def normalise(cells: pd.Series) -> pd.Series:
+        import unicodedata
+
+        def one(values):
+            if values is None:
+                return None
+            return [None if v is None else unicodedata.normalize("NFKC", v) for v in values]
+
+        return cells.map(one)
+
+    return F.pandas_udf(normalise, T.ArrayType(T.StringType()))
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def nfkc_cells(cells: pd.Series) -> pd.Series:
-    """NFKC-normalise every cell of an array column (NULL stays NULL)."""
-    return cells.map(_nfkc_list)
+# NFKC-normalise every cell of an array column (NULL stays NULL).
+nfkc_cells = _nfkc_udf()
 
 
 def _col(c: str | Column) -> Column:
