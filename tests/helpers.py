@@ -17,6 +17,16 @@ TABLES = ["salidas", "ingresos", "sheet_rows", "unplanned", "work_orders", "clas
           "assets", "base", "structures", "locations", "subsystems", "systems", "documents"]
 
 
+def lenient_date_sql(column: str) -> str:
+    """DuckDB reading of a day-first or ISO date text, keeping the day."""
+    t = f"trim({column})"
+    return (f"CASE WHEN regexp_full_match({t}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}"
+            f"( [0-9]{{1,2}}:[0-9]{{2}}(:[0-9]{{2}})?)?') THEN CAST(try_strptime({t}, "
+            f"['%d/%m/%Y %H:%M:%S', '%d/%m/%Y %H:%M', '%d/%m/%Y']) AS DATE) "
+            f"WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?') "
+            f"THEN CAST(try_strptime({t}, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) AS DATE) END")
+
+
 def reference_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
