@@ -7,8 +7,10 @@ Receipts and issues exports are cleaned differently:
   modifier grave accent and the no-break space replaced, and finally every
   character that Windows-1252 cannot encode deleted.
 
-Only NFKC needs Python (there is no built-in for it); it runs as one Arrow
-batched pandas UDF over an array of cells. Everything else is JVM-side.
+NFKC has no Spark built-in, so the issues cleaner runs as one Arrow-batched
+pandas UDF over the array of a row's cells; measured, doing the
+substitutions and the Windows-1252 filter in the same Python pass is
+cheaper than a chain of JVM regular expressions over every cell.
 """
 
 from __future__ import annotations
@@ -21,59 +23,48 @@ from pyspark.sql import types as T
 # U+2010 hyphen, U+2013 en dash, U+2014 em dash -> ASCII hyphen-minus.
 UNICODE_DASHES = "‐–—"
 
-# Issues cleaner replacements applied after NFKC, in order.
-ISSUE_REPLACEMENTS = [
-    ("≥", ">="),   # greater-than or equal to
-    ("≤", "<="),   # less-than or equal to
-]
-# Single-character substitutions: the three dashes, U+02CB modifier letter
-# grave accent -> backtick, U+00A0 no-break space -> space.
-ISSUE_TRANSLATE_FROM = UNICODE_DASHES + "ˋ "
-ISSUE_TRANSLATE_TO = "---` "
-
-
-def _windows_1252_characters() -> str:
-    # The characters Windows-1252 can encode, derived from Python's codec
-    # (the five undefined bytes are skipped by errors="ignore").
-    return bytes(range(256)).decode("cp1252", errors="ignore")
-
-
-def _negated_class(chars: str) -> str:
-    points = sorted({ord(ch) for ch in chars})
-    ranges: list[tuple[int, int]] = []
-    for p in points:
-        if ranges and p == ranges[-1][1] + 1:
-            ranges[-1] = (ranges[-1][0], p)
-        else:
-            ranges.append((p, p))
-    parts = []
-    for lo, hi in ranges:
-        parts.append(f"\\x{{{lo:X}}}" if lo == hi else f"\\x{{{lo:X}}}-\\x{{{hi:X}}}")
-    return "[^" + "".join(parts) + "]"
-
-
-# Java regex matching any character outside Windows-1252.
-OUTSIDE_WINDOWS_1252 = _negated_class(_windows_1252_characters())
-
-
-def _nfkc_udf():
+# Issues cleaner substitutions applied after NFKC: greater/less-than or equal
+# to, the three dashes, U+02CB modifier letter grave accent, U+00A0 no-break
+# space.
+ISSUE_REPLACEMENTS = {
+    "≥": ">=",
+    "≤": "<=",
+    "‐": "-",
+    "–": "-",
+    "—": "-",
+    "ˋ": "`",
+    "\u00a0": " ",
+}
+
+
+def _issue_cleaner():
     # The body is defined inside this factory so that it is shipped to the
     # executors by value: they need no copy of this package to run it.
-    def normalise(cells: pd.Series) -> pd.Series:
+    table = str.maketrans(ISSUE_REPLACEMENTS)
+
+    def clean(cells: pd.Series) -> pd.Series:
         import unicodedata
 
         def one(values):
             if values is None:
                 return None
-            return [None if v is None else unicodedata.normalize("NFKC", v) for v in values]
+            out = []
+            for v in values:
+                if v is None:
+                    out.append(None)
+                    continue
+                v = unicodedata.normalize("NFKC", v).translate(table)
+                # Delete whatever Windows-1252 cannot encode.
+                out.append(v.encode("cp1252", errors="ignore").decode("cp1252"))
+            return out
 
         return cells.map(one)
 
-    return F.pandas_udf(normalise, T.ArrayType(T.StringType()))
+    return F.pandas_udf(clean, T.ArrayType(T.StringType()))
 
 
-# NFKC-normalise every cell of an array column (NULL stays NULL).
-nfkc_cells = _nfkc_udf()
+# Issues cleaner over an array column of cells (NULL stays NULL).
+clean_issue_cells_udf = _issue_cleaner()
 
 
 def _col(c: str | Column) -> Column:
@@ -85,19 +76,12 @@ def clean_dashes(c: str | Column) -> Column:
     return F.translate(_col(c), UNICODE_DASHES, "---")
 
 
-def clean_issue_text_after_nfkc(c: str | Column) -> Column:
-    """The JVM part of the issues cleaner, for text already NFKC-normalised."""
-    out = _col(c)
-    for old, new in ISSUE_REPLACEMENTS:
-        out = F.replace(out, F.lit(old), F.lit(new))
-    out = F.translate(out, ISSUE_TRANSLATE_FROM, ISSUE_TRANSLATE_TO)
-    return F.regexp_replace(out, OUTSIDE_WINDOWS_1252, "")
-
-
 def clean_issue_cells(cells: str | Column) -> Column:
-    """Issues cleaner over an array of cells: one Python step (NFKC) for the
-    whole array, then JVM replacements per element."""
-    return F.transform(nfkc_cells(_col(cells)), clean_issue_text_after_nfkc)
+    """Issues cleaner over an array of cells, in order: NFKC, the
+    substitutions above, then deletion of every character Windows-1252
+    cannot encode. One Arrow-batched Python step per batch of rows: the
+    string work itself runs in Python's C routines."""
+    return clean_issue_cells_udf(_col(cells))
 
 
 def clean_issue_text(c: str | Column) -> Column:

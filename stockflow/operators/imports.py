@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.parsing import amount, day_first_date, nan_to_null, quantity
-from stockflow.operators.ordering import with_positions
+from stockflow.operators.ordering import bounded_broadcast, with_running_total
 from stockflow.schemas import MONEY, LedgerKind
 
 
@@ -18,14 +18,27 @@ def select_rows_for_import(staged: DataFrame, selection: DataFrame) -> DataFrame
     return staged.join(pairs, ["path", "row_no"], "left_semi")
 
 
+# Largest number of files whose key offsets are broadcast to their rows.
+MAX_BROADCAST_FILES = 2_000_000
+
+
 def assign_row_ids(staged: DataFrame, start: int) -> DataFrame:
-    """Keys ``start + 1, start + 2, ...`` in arrival, file and row order.
+    """New keys above ``start`` that follow arrival, file and sheet-row order.
 
-    The order is global but no single task sees all rows: positions come
-    from range buckets plus per-bucket offsets."""
-    order = [F.asc("arrived"), F.asc("path"), F.asc("row_no")]
-    with_pos = with_positions(staged, order, name="_pos")
-    return with_pos.withColumn("id", (F.lit(start) + F.col("_pos")).cast("long")).drop("_pos")
+    A row's key is ``start + offset(file) + row_no``, where a file's offset
+    is the total row span of the files that arrived before it. Only the
+    per-file summary (one row per workbook) is ordered, so no task ever
+    sorts the rows themselves, and a re-run gives every row the same key.
+    Keys are unique and increasing; rows a file dropped (blank, totals)
+    leave gaps."""
+    files = staged.groupBy("path").agg(F.min("arrived").alias("_arrived"),
+                                       F.max("row_no").cast("long").alias("_span"))
+    order = [F.asc_nulls_first("_arrived"), F.asc("path")]
+    offsets = with_running_total(files, order, "_span", "_through")
+    offsets = offsets.select("path", (F.col("_through") - F.col("_span")).alias("_offset"))
+    keyed = staged.join(bounded_broadcast(offsets, MAX_BROADCAST_FILES), "path")
+    return keyed.withColumn("id", (F.lit(start) + F.col("_offset") + F.col("row_no"))
+                            .cast("long")).drop("_offset")
 
 
 def movement_year(kind: LedgerKind) -> F.Column:

@@ -9,6 +9,7 @@ the rows it appended.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,13 +36,16 @@ def import_workbooks(spark: SparkSession, rows: DataFrame, kind: LedgerKind,
                      current_ledger: DataFrame, target: str, status_path: str) -> DataFrame:
     """Stage, key and append one ledger's landed workbooks; return the
     appended rows. ``current_ledger`` supplies the key to continue from."""
-    staged = sheets.stage_exports(rows, kind)
+    # Staged rows feed the key offsets, the ledger and the file status:
+    # kept (memory, then disk) so the cleaning runs once.
+    staged = sheets.stage_exports(rows, kind).persist(StorageLevel.MEMORY_AND_DISK)
     start = max_id(current_ledger)
     keyed = assign_row_ids(staged, start)
     append_ledger(keyed, target, kind)
     status = sheets.file_status(rows.where(F.col("path").startswith(kind.landing_prefix)),
                                 staged)
     status.write.mode("append").parquet(status_path)
+    staged.unpersist()
     return read_ledger(spark, target, kind).where(F.col("id") > start)
 
 

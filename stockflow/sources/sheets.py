@@ -53,7 +53,10 @@ def has_content(cells: str | Column) -> Column:
 def workbook_rows(rows: DataFrame, prefix: str | None = None,
                   path: str | None = None) -> DataFrame:
     """Rows of the workbooks under ``prefix`` (or the single ``path``);
-    repeated deliveries of one ``(path, row_no)`` count once."""
+    repeated deliveries of one ``(path, row_no)`` - always full copies -
+    count once. A whole-row ``distinct`` keeps this a hash aggregate (no
+    sort of the cell arrays), and its shuffle spreads the rows of a small
+    landing area over all tasks."""
     if path is not None:
         rows = rows.where(F.col("path") == path)
     if prefix is not None:

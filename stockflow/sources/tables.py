@@ -12,13 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 from stockflow.schemas import LEDGERS
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer input splits than the
+    cluster's parallelism (a small file is one split: its parsing would run
+    in one task). Large inputs already have many splits and are returned
+    unchanged, so this never adds a shuffle at scale."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One warehouse table by name."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str,
+               spread_scan: bool = False) -> DataFrame:
+    """One warehouse table by name; ``spread_scan`` spreads a small fact
+    table over all cores (see :func:`spread`)."""
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df) if spread_scan else df
 
 
 def scan_ledger(spark: SparkSession, location: str, kind: str) -> DataFrame:
@@ -27,7 +41,7 @@ def scan_ledger(spark: SparkSession, location: str, kind: str) -> DataFrame:
     ledger = LEDGERS[kind]
     df = spark.read.parquet(location)
     present = [c for c in ledger.columns if c in df.columns]
-    return df.select(*present)
+    return spread(df.select(*present))
 
 
 def ledger(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

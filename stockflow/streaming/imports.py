@@ -50,17 +50,17 @@ def import_batch(spark: SparkSession, rows: DataFrame, batch_id: int, kind: Ledg
     if earlier_log is not None:
         start = max(start, int(earlier_log.agg(F.max("max_id")).first()[0] or 0))
     rows = rows.persist()
-    staged = sheets.stage_exports(rows, kind)
-    keyed = assign_row_ids(staged, start).persist()
+    staged = sheets.stage_exports(rows, kind).persist()
+    keyed = assign_row_ids(staged, start)
     (keyed.select(*kind.columns).withColumn("anio", movement_year(kind))
      .write.mode("overwrite").partitionBy("anio")
      .parquet(f"{ledger_path}/{BATCH_COLUMN}={batch_id}"))
-    (sheets.file_status(rows, keyed)
+    (sheets.file_status(rows, staged)
      .write.mode("overwrite").parquet(f"{status_path}/{BATCH_COLUMN}={batch_id}"))
     top = keyed.agg(F.max("id").alias("m")).first()["m"]
     (spark.createDataFrame([(int(top or start),)], "max_id long")
      .write.mode("overwrite").parquet(f"{log_path}/{BATCH_COLUMN}={batch_id}"))
-    keyed.unpersist()
+    staged.unpersist()
     rows.unpersist()
 
 

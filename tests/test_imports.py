@@ -153,9 +153,11 @@ def test_selection_and_row_ids(spark, sf001):
     picked = select_rows_for_import(staged, chosen.unionByName(extra))
     assert picked.count() == chosen.count()
     assert select_rows_for_import(staged, chosen.limit(0)).count() == 0
-    ids = assign_row_ids(P.staged_issues(spark, sf001).withColumn("arrived", F.lit(None)), 100)
-    values = sorted(r.id for r in ids.select("id").collect())
-    assert values == list(range(101, 101 + len(values)))
+    keyed = assign_row_ids(P.staged_issues(spark, sf001).withColumn("arrived", F.lit(None)), 100)
+    rows = sorted((r.path, r.row_no, r.id) for r in keyed.select("path", "row_no", "id").collect())
+    ids = [i for _, _, i in rows]
+    # Keys follow file then row order, are unique and lie above the start.
+    assert ids == sorted(ids) and len(set(ids)) == len(ids) and ids[0] > 100
 
 
 def test_issue_cleaner_cases(spark):
