@@ -168,3 +168,10 @@ def test_issue_cleaner_cases(spark):
     got = [r[0] for r in df.select(clean_issue_text("t")).collect()]
     assert got == [_clean_issue(c) for c in cases]
     assert got[:6] == ["m2", "No 5", ">= 5", "Ø 50mm", '12"', "10 F"]
+
+
+@pytest.mark.parametrize("name", ["typed_issues", "typed_receipts", "load_budget_catalog",
+                                  "filter_budget_codes"])
+def test_typed_and_catalogue_match_reference_sql(spark, sf001, name):
+    from tests.helpers import assert_same_rows, reference_sql
+    assert_same_rows(getattr(P, name)(spark, sf001), sf001, reference_sql(name))
