@@ -47,23 +47,28 @@ def code_links(*ledgers: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(node, label)``: label is the smallest node of the node's component."""
+    """``(node, label)``: label is the smallest node of the node's component.
+
+    Each round offers every node its neighbours' labels, keeps the minimum,
+    then jumps each label to its own label's label. The previous label
+    travels with the row, so the convergence test reads the checkpointed
+    round instead of joining two rounds."""
     ensure_checkpoint_dir(nodes.sparkSession)
     edges = edges.checkpoint(eager=True)
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
     while True:
         offered = (edges.join(labels.withColumnRenamed("node", "dst"), "dst")
-                   .select(F.col("src").alias("node"), "label"))
-        best = (labels.unionByName(offered).groupBy("node")
-                .agg(F.min("label").alias("label")))
+                   .select(F.col("src").alias("node"), "label", F.lit(None).cast("string").alias("_old")))
+        best = (labels.select("node", "label", F.col("label").alias("_old"))
+                .unionByName(offered).groupBy("node")
+                .agg(F.min("label").alias("label"), F.max("_old").alias("_old")))
         parent = best.select(F.col("node").alias("label"), F.col("label").alias("_grand"))
         jumped = (best.join(parent, "label", "left")
-                  .select("node", F.least("label", F.coalesce("_grand", "label")).alias("label")))
-        jumped = jumped.checkpoint(eager=True)
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+                  .select("node", F.least("label", F.coalesce("_grand", "label")).alias("label"),
+                          "_old")
+                  .checkpoint(eager=True))
+        labels = jumped.select("node", "label")
+        if jumped.where(F.col("label") != F.col("_old")).limit(1).count() == 0:
             return labels
 
 

@@ -1,6 +1,6 @@
 """Column layouts of the ledgers and the export workbooks.
 
-Stored column names stay Spanish because they are the data contract shared
+Stored column names stay Spanish because they are the names shared
 with the exports; code names are English.
 """
 
