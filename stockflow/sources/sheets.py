@@ -156,10 +156,11 @@ def _plain_sheet(rows: DataFrame, path: str, headers, required: bool,
 
 
 def load_budget_catalog(rows: DataFrame, path: str = CATALOG_PATH) -> DataFrame:
-    """The six-column budget catalogue, cells as text unchanged; fails with
-    :class:`MissingColumnsError` when a catalogue column is missing."""
+    """The six-column budget catalogue, cells as text unchanged (an empty
+    cell is NULL); fails with :class:`MissingColumnsError` when a catalogue
+    column is missing."""
     sheet = _plain_sheet(rows, path, CATALOG_HEADERS, required=True)
-    return sheet.select(*[c for _, c in CATALOG_HEADERS])
+    return sheet.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for _, c in CATALOG_HEADERS])
 
 
 def _whole_number(c: Column) -> Column:
