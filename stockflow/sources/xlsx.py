@@ -142,7 +142,7 @@ def _regex_literal(text: str) -> str:
 
 
 def _group_writer(folder: str, name_col: str, mode: str,
-                  columns: Sequence[str] = (), header: bool = True):
+                  columns: Sequence[str] = (), header: bool = True, part_col: str | None = None):
     """Per-group function writing one workbook from a pandas frame.
 
     ``mode`` ``table``: rows of ``columns`` (with a header row) from row 1;
@@ -161,7 +161,11 @@ def _group_writer(folder: str, name_col: str, mode: str,
             numbered = sorted(((int(r), list(c) if c is not None else [])
                                for r, c in zip(pdf["row_no"], pdf["cells"])), key=lambda t: t[0])
         else:
-            relative = (re.sub(r"[^A-Za-z0-9._-]+", "_", key) or "empty") + ".xlsx"
+            stem = re.sub(r"[^A-Za-z0-9._-]+", "_", key) or "empty"
+            parts = int(pdf["_parts"].iloc[0]) if "_parts" in pdf.columns else 1
+            if part_col and parts > 1:
+                stem = f"{stem}-part{int(pdf[part_col].iloc[0]):05d}"
+            relative = stem + ".xlsx"
             values = pdf[list(columns)].astype(object)
             body = values.where(values.notna(), None).values.tolist()
             rows = ([list(columns)] if header else []) + body
@@ -216,15 +220,33 @@ def _group_writer(folder: str, name_col: str, mode: str,
 _WRITTEN = "grupo string, archivo string, filas long"
 
 
+# Data rows per workbook: Excel's sheet limit (1,048,576 rows) less a header.
+MAX_ROWS_PER_WORKBOOK = 1_000_000
+# Largest number of groups whose part counts are broadcast to the rows.
+MAX_BROADCAST_GROUPS = 1_000_000
+
+
 def write_workbooks(df: DataFrame, folder: str, group_col: str,
-                    columns: Sequence[str] | None = None, header: bool = True) -> DataFrame:
+                    columns: Sequence[str] | None = None, header: bool = True,
+                    max_rows: int = MAX_ROWS_PER_WORKBOOK) -> DataFrame:
     """One ``.xlsx`` workbook per value of ``group_col`` under ``folder``
-    (a folder every executor can write to). Returns one row per workbook:
-    group, file and data rows. Each group is written by one task, so a
-    group must fit one workbook (Excel holds about a million rows)."""
+    (a folder every executor can write to); returns one row per workbook
+    (group, file, data rows).
+
+    A group larger than ``max_rows`` is split by a hash of the row into
+    ``<group>-partNNNNN.xlsx`` workbooks of at most about ``max_rows`` rows
+    each, so no task ever holds a hot group whole."""
+    from stockflow.operators.ordering import bounded_broadcast
+
     cols = list(columns or df.columns)
-    writer = _group_writer(folder, group_col, "table", cols, header)
-    return df.groupBy(group_col).applyInPandas(writer, _WRITTEN)
+    sizes = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("_n"))
+    # Twice as many parts as strictly needed: hashing never fills one past max_rows.
+    parts = sizes.select(group_col, F.greatest(F.lit(1), F.ceil(F.col("_n") * 2 / max_rows))
+                         .cast("int").alias("_parts"))
+    tagged = df.join(bounded_broadcast(parts, MAX_BROADCAST_GROUPS), group_col)
+    tagged = tagged.withColumn("_part", F.pmod(F.xxhash64(*cols), F.col("_parts")))
+    writer = _group_writer(folder, group_col, "table", cols, header, part_col="_part")
+    return tagged.groupBy(group_col, "_part").applyInPandas(writer, _WRITTEN)
 
 
 def write_sheet_rows(rows: DataFrame, folder: str) -> DataFrame:

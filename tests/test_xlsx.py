@@ -70,3 +70,12 @@ def test_xlsx_report_per_group(spark, scratch):
     back = xlsx.read_workbooks(spark, os.path.join(scratch, "report"))
     l1 = sorted((r.row_no, r.cells) for r in back.collect() if r.path.endswith("L1.xlsx"))
     assert l1[0][1] == ["linea", "item", "q"] and l1[1][1] == ["L1", "a", "1.5"]
+
+
+def test_large_group_is_split_into_parts(spark, scratch):
+    df = spark.range(0, 50).select(F.lit("L1").alias("linea"), F.col("id").cast("string").alias("v"))
+    out = xlsx.write_workbooks(df, os.path.join(scratch, "big"), "linea", max_rows=20).collect()
+    assert len(out) > 1 and sum(r.filas for r in out) == 50
+    assert all(r.filas <= 40 for r in out)
+    back = xlsx.read_workbooks(spark, os.path.join(scratch, "big"))
+    assert back.where(F.col("row_no") > 1).count() == 50
