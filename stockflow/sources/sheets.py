@@ -12,12 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.parsing import read_decimal
 from stockflow.functions.text import clean_dashes, clean_issue_cells
-from stockflow.operators.ordering import bounded_broadcast
 from stockflow.schemas import (
     CATALOG_HEADERS,
     OVERHAUL_PLAN_HEADERS,
@@ -31,8 +30,6 @@ PLAIN_HEADER_ROW = 1    # catalogue and planning sheets
 CATALOG_PATH = "catalogo/partidas.xlsx"
 SUPPLY_PARAMETERS_PATH = "planificacion/parametros_suministro.xlsx"
 OVERHAUL_PLAN_PATH = "planificacion/plan_reparaciones_mayores.xlsx"
-# Largest number of files whose header positions are broadcast to the rows.
-MAX_BROADCAST_FILES = 200_000
 
 
 class MissingColumnsError(ValueError):
@@ -52,16 +49,23 @@ def has_content(cells: str | Column) -> Column:
 
 def workbook_rows(rows: DataFrame, prefix: str | None = None,
                   path: str | None = None) -> DataFrame:
-    """Rows of the workbooks under ``prefix`` (or the single ``path``);
-    repeated deliveries of one ``(path, row_no)`` - always full copies -
-    count once. A whole-row ``distinct`` keeps this a hash aggregate (no
-    sort of the cell arrays), and its shuffle spreads the rows of a small
-    landing area over all tasks."""
+    """Rows of the workbooks under ``prefix`` (or the single ``path``),
+    hash-partitioned by file: a workbook is never split, and the per-file
+    steps that follow (deduplication, header lookup) need no further
+    shuffle. Repeated deliveries of one ``(path, row_no)`` count once."""
     if path is not None:
         rows = rows.where(F.col("path") == path)
     if prefix is not None:
         rows = rows.where(F.col("path").startswith(prefix))
-    return rows.dropDuplicates(["path", "row_no"])
+    return rows.repartition("path").dropDuplicates(["path", "row_no"])
+
+
+def with_header(files: DataFrame, header_row: int = EXPORT_HEADER_ROW) -> DataFrame:
+    """Attach each file's header row (NULL when that row is missing or
+    empty) to all of its rows, with a window over the file's own rows."""
+    is_header = (F.col("row_no") == header_row) & has_content("cells")
+    header = F.first(F.when(is_header, F.col("cells")), ignorenulls=True)
+    return files.withColumn("_header", header.over(Window.partitionBy("path")))
 
 
 def header_positions(rows: DataFrame, headers: Sequence[tuple[str, str | None]],
@@ -82,21 +86,21 @@ def stage_exports(rows: DataFrame, kind: LedgerKind,
     Output: ``path, row_no, arrived`` and the ledger's text columns. Files
     without a usable header give nothing; blank rows are dropped, and so are
     rows without a document code when the file has that column. Columns the
-    file lacks, and missing trailing cells, are NULL.
+    file lacks, and missing trailing cells, are NULL. One shuffle (by file)
+    serves deduplication, the header lookup and the cell mapping.
     """
-    files = workbook_rows(rows, prefix=kind.landing_prefix)
-    positions = bounded_broadcast(header_positions(files, kind.headers, header_row),
-                                  MAX_BROADCAST_FILES)
-    data = (files.where((F.col("row_no") > header_row) & has_content("cells"))
-            .join(positions, "path", "inner"))
+    files = with_header(workbook_rows(rows, prefix=kind.landing_prefix), header_row)
+    data = files.where((F.col("row_no") > header_row) & has_content("cells")
+                       & F.col("_header").isNotNull())
     mapped = [c for _, c in kind.headers if c is not None]
+    positions = {c: F.array_position("_header", text) for text, c in kind.headers if c is not None}
 
     def cell(column: str) -> Column:
-        pos = F.col(f"_pos_{column}")
-        return F.when(pos > 0, F.try_element_at("cells", pos))
+        pos = positions[column]
+        return F.when(pos > 0, F.try_element_at("cells", pos.cast("int")))
 
     doc = cell(kind.document_column)
-    data = data.where((F.col(f"_pos_{kind.document_column}") == 0)
+    data = data.where((positions[kind.document_column] == 0)
                       | (doc.isNotNull() & (doc != "")))
     values = F.array(*[cell(c) for c in mapped])
     if kind.name == "salidas":
