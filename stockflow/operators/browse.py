@@ -35,8 +35,22 @@ def sort_columns(ledger: DataFrame, spec: Sequence[tuple[str, bool]]) -> DataFra
 def page_rows(ledger: DataFrame, spec: Sequence[tuple[str, bool]], page: int,
               size: int = 15) -> DataFrame:
     """Page ``page`` (0-based) of ``size`` rows in the given order. Each task
-    keeps only its best ``(page + 1) * size`` rows before the merge."""
+    keeps only its best ``(page + 1) * size`` rows before the merge.
+
+    For a single-column order on a non-NULL key (the table view's id order)
+    the page's key bound is found first from that column alone; the full
+    rows are then read only up to the bound, a filter Parquet statistics can
+    use to skip whole row groups."""
     order = sort_order(spec)
+    wanted = (page + 1) * size
+    if len(spec) == 1 and len(order) == 1:
+        key, ascending = spec[0]
+        edge = ledger.select(key).where(F.col(key).isNotNull()).orderBy(*order).limit(wanted)
+        stats = edge.agg((F.max if ascending else F.min)(key).alias("b"),
+                         F.count(F.lit(1)).alias("n")).first()
+        bound = stats["b"]
+        if bound is not None and stats["n"] == wanted:
+            ledger = ledger.where(F.col(key) <= bound if ascending else F.col(key) >= bound)
     rows = ledger.orderBy(*order).offset(page * size).limit(size)
     pos = F.row_number().over(Window.orderBy(*order)) + F.lit(page * size)
     return rows.withColumn("posicion", pos.cast("long"))
