@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from stockflow.operators.imports import movement_year
@@ -17,10 +18,15 @@ from stockflow.schemas import LedgerKind
 PARTITION_COLUMN = "anio"
 
 
+def stored_schema(kind: LedgerKind) -> StructType:
+    """A stored ledger's schema: key, text columns and the year partition."""
+    return StructType(kind.text_schema().fields + [StructField(PARTITION_COLUMN, IntegerType())])
+
+
 def ensure_ledger(spark: SparkSession, path: str, kind: LedgerKind) -> None:
     """Create an empty ledger at ``path`` when none exists."""
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.schema(stored_schema(kind)).parquet(path).limit(0).collect()
     except AnalysisException:
         empty = spark.createDataFrame([], kind.text_schema())
         (empty.withColumn(PARTITION_COLUMN, F.lit(None).cast("int"))
@@ -42,8 +48,9 @@ def append_ledger(rows: DataFrame, path: str, kind: LedgerKind) -> None:
 
 
 def read_ledger(spark: SparkSession, path: str, kind: LedgerKind) -> DataFrame:
-    """A stored ledger's rows, without the partition column."""
-    return spark.read.parquet(path).select(*kind.columns)
+    """A stored ledger's rows, without the partition column (an empty
+    ledger reads as no rows)."""
+    return spark.read.schema(stored_schema(kind)).parquet(path).select(*kind.columns)
 
 
 def write_partitioned(df: DataFrame, path: str, year_col: str) -> DataFrame:
