@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.parsing import amount, day_first_date, month_label, quantity
-from stockflow.operators.filters import ItemFilter, apply_item_filter, filter_item
+from stockflow.operators.filters import ItemFilter, apply_item_filter, filter_item, prune_years
 from stockflow.operators.ordering import scalar
 from stockflow.schemas import LEDGERS
 
@@ -32,7 +32,7 @@ def movements(ledger: DataFrame, kind: str) -> DataFrame:
 def filtered(ledger: DataFrame, kind: str, flt: ItemFilter) -> DataFrame:
     """The rows one filter panel selects. The code/description tests run on
     the stored text, before any parsing, so they are pushed to the scan."""
-    pre = filter_item(ledger, flt.codigo, flt.item)
+    pre = prune_years(filter_item(ledger, flt.codigo, flt.item), flt.start, flt.end)
     return apply_item_filter(movements(pre, kind), "fecha",
                              ItemFilter(start=flt.start, end=flt.end))
 

@@ -51,11 +51,24 @@ def filter_item(df: DataFrame, codigo: str | None = None,
     return df
 
 
+# Partition column of stored ledgers (year of the movement date).
+YEAR_PARTITION = "anio"
+
+
+def prune_years(df: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    """On a ledger stored by movement year, keep only the partitions of the
+    years ``start``..``end``: Spark cannot derive this from a predicate on
+    the date itself. Other frames are returned unchanged."""
+    if YEAR_PARTITION in df.columns and start is not None and end is not None:
+        df = df.where(F.col(YEAR_PARTITION).between(start.year, end.year))
+    return df
+
+
 def filter_date_range(df: DataFrame, date_col: str, start: date | None,
                       end: date | None) -> DataFrame:
     """Inclusive range on a date column, applied only when both bounds are set."""
     if start is not None and end is not None:
-        df = df.where(F.col(date_col).between(F.lit(start), F.lit(end)))
+        df = prune_years(df, start, end).where(F.col(date_col).between(F.lit(start), F.lit(end)))
     return df
 
 
@@ -67,8 +80,9 @@ def apply_item_filter(df: DataFrame, date_col: str, flt: ItemFilter) -> DataFram
 
 def filter_year(df: DataFrame, text_date_col: str, year: int) -> DataFrame:
     """Rows whose leniently read date falls in calendar ``year``."""
+    first, last = date(year, 1, 1), date(year, 12, 31)
     d = day_first_date(text_date_col)
-    return df.where(d.between(F.lit(date(year, 1, 1)), F.lit(date(year, 12, 31))))
+    return prune_years(df, first, last).where(d.between(F.lit(first), F.lit(last)))
 
 
 def filter_group_budget(df: DataFrame, grupo: str | None = None,

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.schemas import LEDGERS
 
+# Partition column of stored ledgers: year of the movement date.
+YEAR_PARTITION = "anio"
+
 
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over all cores when it has fewer input splits than the
@@ -41,6 +44,9 @@ def scan_ledger(spark: SparkSession, location: str, kind: str) -> DataFrame:
     ledger = LEDGERS[kind]
     df = spark.read.parquet(location)
     present = [c for c in ledger.columns if c in df.columns]
+    # A stored ledger's year partition is kept so date filters can prune it.
+    if YEAR_PARTITION in df.columns:
+        present.append(YEAR_PARTITION)
     return spread(df.select(*present))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -87,3 +88,21 @@ def test_parquet_report_round_trip(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
     with pytest.raises(ValueError):
         export_report(df, os.path.join(scratch, "x"), fmt="xlsx")
+
+
+def test_year_partitions_are_pruned_by_date_filters(spark, sf001, scratch):
+    from stockflow.operators import dashboard as D
+    from stockflow.operators.filters import ItemFilter, filter_year
+    from stockflow.sources.tables import ledger, scan_ledger
+
+    path = os.path.join(scratch, "stored")
+    append_ledger(ledger(spark, sf001, "salidas"), path, ISSUES)
+    stored = scan_ledger(spark, path, "salidas")
+    flt = ItemFilter(codigo="6-06-00017", start=dt.date(2024, 1, 1), end=dt.date(2024, 12, 31))
+    rows = D.filtered(stored, "salidas", flt)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(anio" in plan and "anio#" in plan
+    plain = D.filtered(ledger(spark, sf001, "salidas"), "salidas", flt)
+    assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, plain.collect()))
+    by_year = filter_year(stored, "fecha_salida", 2025).drop("anio")
+    assert by_year.count() == filter_year(ledger(spark, sf001, "salidas"), "fecha_salida", 2025).count()
