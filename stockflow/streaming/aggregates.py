@@ -63,9 +63,10 @@ def reorder_refresh_stream(spark: SparkSession, source: str, params: DataFrame,
     The state keeps, per (line, code, item), the consumption and the first
     and last date; the one shared window is derived from all groups at
     publication (groups with a NULL item count for the window only).
-    ``output/current`` always holds the latest figures; with a
-    ``snapshot_label`` (e.g. the month being closed) a copy is kept under
-    ``output/corte=<label>``."""
+    ``output/current`` always holds the latest figures, and a copy is kept
+    under ``output/corte=<label>``: by default the month (``yyyy-MM``) of the
+    latest issue date seen, so each month ends with its own published
+    snapshot; pass ``snapshot_label`` to name it yourself."""
     lines = issue_movements(_issue_stream(spark, source, max_files_per_trigger))
     dated_lines = lines.where(F.col("codigo").isNotNull() & F.col("fecha").isNotNull()
                               & F.col("linea").isNotNull())
@@ -80,7 +81,7 @@ def reorder_refresh_stream(spark: SparkSession, source: str, params: DataFrame,
         days = (bounds["b"] - bounds["a"]).days + 1
         points = reorder_points(df.where(F.col("item").isNotNull()), params, days)
         points.write.mode("overwrite").parquet(f"{output}/current")
-        if snapshot_label:
-            points.write.mode("overwrite").parquet(f"{output}/corte={snapshot_label}")
+        label = snapshot_label or bounds["b"].strftime("%Y-%m")
+        points.write.mode("overwrite").parquet(f"{output}/corte={label}")
 
     _run(aggregated, publish, checkpoint)
