@@ -37,7 +37,7 @@ ISSUE_REPLACEMENTS = {
 }
 
 
-def _issue_cleaner():
+def _issue_cleaner(drop_unmappable: bool = True):
     # The body is defined inside this factory so that it is shipped to the
     # executors by value: they need no copy of this package to run it.
     table = str.maketrans(ISSUE_REPLACEMENTS)
@@ -54,8 +54,10 @@ def _issue_cleaner():
                     out.append(None)
                     continue
                 v = unicodedata.normalize("NFKC", v).translate(table)
-                # Delete whatever Windows-1252 cannot encode.
-                out.append(v.encode("cp1252", errors="ignore").decode("cp1252"))
+                if drop_unmappable:
+                    # Delete whatever Windows-1252 cannot encode.
+                    v = v.encode("cp1252", errors="ignore").decode("cp1252")
+                out.append(v)
             return out
 
         return cells.map(one)
@@ -63,8 +65,10 @@ def _issue_cleaner():
     return F.pandas_udf(clean, T.ArrayType(T.StringType()))
 
 
-# Issues cleaner over an array column of cells (NULL stays NULL).
+# Issues cleaner over an array column of cells (NULL stays NULL), with and
+# without the final Windows-1252 filter.
 clean_issue_cells_udf = _issue_cleaner()
+clean_issue_cells_keeping_udf = _issue_cleaner(drop_unmappable=False)
 
 
 def _col(c: str | Column) -> Column:
@@ -76,17 +80,19 @@ def clean_dashes(c: str | Column) -> Column:
     return F.translate(_col(c), UNICODE_DASHES, "---")
 
 
-def clean_issue_cells(cells: str | Column) -> Column:
+def clean_issue_cells(cells: str | Column, drop_unmappable: bool = True) -> Column:
     """Issues cleaner over an array of cells, in order: NFKC, the
-    substitutions above, then deletion of every character Windows-1252
-    cannot encode. One Arrow-batched Python step per batch of rows: the
+    substitutions above, then (unless ``drop_unmappable`` is false) deletion
+    of every character Windows-1252 cannot encode - which also loses meaning,
+    e.g. a micro sign. One Arrow-batched Python step per batch of rows: the
     string work itself runs in Python's C routines."""
-    return clean_issue_cells_udf(_col(cells))
+    udf = clean_issue_cells_udf if drop_unmappable else clean_issue_cells_keeping_udf
+    return udf(_col(cells))
 
 
-def clean_issue_text(c: str | Column) -> Column:
+def clean_issue_text(c: str | Column, drop_unmappable: bool = True) -> Column:
     """Issues cleaner for a single text column."""
-    return F.element_at(clean_issue_cells(F.array(_col(c))), 1)
+    return F.element_at(clean_issue_cells(F.array(_col(c)), drop_unmappable), 1)
 
 
 def short_label(c: str | Column, width: int = 45) -> Column:

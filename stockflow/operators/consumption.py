@@ -95,6 +95,15 @@ def issue_gaps(movements: DataFrame, partition: Sequence[str] = ("codigo",),
     return joined.withColumn(name, gap.cast("int")).drop("_first_id", "_prev_day")
 
 
+def issue_gaps_by_line(movements: DataFrame, line_col: str = "linea") -> DataFrame:
+    """:func:`issue_gaps` isolated per transport line: the previous issue is
+    looked up within the same (line, code) only."""
+    rows = movements.where(F.col(line_col).isNotNull())
+    if line_col != "linea":
+        rows = rows.withColumn("linea", F.col(line_col))
+    return issue_gaps(rows, partition=("linea", "codigo"))
+
+
 def mean_gap(gaps: DataFrame, keys: Sequence[str], count_name: str,
              mean_name: str, gap_col: str = "dias_transcurridos",
              min_issues: int = 2) -> DataFrame:
@@ -127,10 +136,7 @@ def mtbo_by_item(movements: DataFrame, min_issues: int = 2) -> DataFrame:
 def mtbo_by_line(movements: DataFrame, line_col: str = "linea",
                  min_issues: int = 2) -> DataFrame:
     """Mean time between issues per line and item, each line isolated."""
-    rows = dated(movements).where(F.col(line_col).isNotNull())
-    if line_col != "linea":
-        rows = rows.withColumn("linea", F.col(line_col))
-    gaps = issue_gaps(rows, partition=("linea", "codigo"))
+    gaps = issue_gaps_by_line(dated(movements), line_col)
     return (mean_gap(gaps, ["linea", "codigo", "item"], "total_salidas", "promedio_dias",
                      min_issues=min_issues)
             .orderBy("linea", "promedio_dias", "codigo", "item"))

@@ -19,7 +19,7 @@ def select_rows_for_import(staged: DataFrame, selection: DataFrame) -> DataFrame
 
 
 # Largest number of files whose key offsets are broadcast to their rows.
-MAX_BROADCAST_FILES = 2_000_000
+MAX_BROADCAST_FILES = 1_000_000
 
 
 def assign_row_ids(staged: DataFrame, start: int) -> DataFrame:

@@ -20,7 +20,7 @@ from stockflow.operators.ordering import bounded_broadcast
 from stockflow.session import ensure_checkpoint_dir
 
 # Largest code-to-lineage map broadcast to the issue rows.
-MAX_BROADCAST_CODES = 5_000_000
+MAX_BROADCAST_CODES = 2_000_000
 
 
 def node_code(c: str | Column) -> Column:

@@ -17,7 +17,7 @@ from stockflow.functions.parsing import month_label
 from stockflow.operators.ordering import bounded_broadcast
 
 # Largest lookup broadcast to the jobs; bigger lookups are shuffle-joined.
-MAX_BROADCAST_LOOKUP = 5_000_000
+MAX_BROADCAST_LOOKUP = 1_000_000
 
 
 def asset_places(assets: DataFrame, base: DataFrame, structures: DataFrame,

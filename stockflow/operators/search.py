@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stockflow.operators.ordering import bounded_broadcast
 
 # Largest set of matches broadcast to the registry.
-MAX_BROADCAST_MATCHES = 5_000_000
+MAX_BROADCAST_MATCHES = 2_000_000
 
 
 def query_terms(query: str) -> list[str]:

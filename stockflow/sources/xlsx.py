@@ -235,7 +235,11 @@ def write_workbooks(df: DataFrame, folder: str, group_col: str,
 
     A group larger than ``max_rows`` is split by a hash of the row into
     ``<group>-partNNNNN.xlsx`` workbooks of at most about ``max_rows`` rows
-    each, so no task ever holds a hot group whole."""
+    each, so no task ever holds a hot group whole.
+
+    Workbooks are written with Python file I/O from the executors, so
+    ``folder`` must be a file system mounted on every executor (CSV and
+    Parquet reports go through Spark's writers to any storage)."""
     from stockflow.operators.ordering import bounded_broadcast
 
     cols = list(columns or df.columns)

@@ -175,3 +175,12 @@ def test_issue_cleaner_cases(spark):
 def test_typed_and_catalogue_match_reference_sql(spark, sf001, name):
     from tests.helpers import assert_same_rows, reference_sql
     assert_same_rows(getattr(P, name)(spark, sf001), sf001, reference_sql(name))
+
+
+def test_issue_cleaner_can_keep_unmappable_characters(spark):
+    from stockflow.functions.text import clean_issue_text
+    # Invented cells: a micro sign and a symbol outside Windows-1252.
+    df = spark.createDataFrame([("10 µF ≥ 5",), ("x ✓",)], "t string")
+    kept = [r[0] for r in df.select(clean_issue_text("t", drop_unmappable=False)).collect()]
+    dropped = [r[0] for r in df.select(clean_issue_text("t")).collect()]
+    assert kept == ["10 μF >= 5", "x ✓"] and dropped == ["10 F >= 5", "x "]
