@@ -55,7 +55,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     round instead of joining two rounds."""
     ensure_checkpoint_dir(nodes.sparkSession)
     edges = edges.checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
+    # Seed: the smallest of each node and its direct neighbours, one aggregate.
+    seed = (nodes.select("node", F.col("node").alias("label"))
+            .unionByName(edges.select(F.col("src").alias("node"), F.col("dst").alias("label"))))
+    labels = seed.groupBy("node").agg(F.min("label").alias("label")).checkpoint(eager=True)
     while True:
         offered = (edges.join(labels.withColumnRenamed("node", "dst"), "dst")
                    .select(F.col("src").alias("node"), "label", F.lit(None).cast("string").alias("_old")))
