@@ -17,6 +17,7 @@ from stockflow.functions.parsing import day_first_date, month_label, quantity
 from stockflow.operators.consumption import issue_movements
 from stockflow.operators.planning import reorder_points
 from stockflow.schemas import ISSUES
+from stockflow.session import ensure_checkpoint_dir
 
 
 def _issue_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None):
@@ -67,6 +68,9 @@ def reorder_refresh_stream(spark: SparkSession, source: str, params: DataFrame,
     under ``output/corte=<label>``: by default the month (``yyyy-MM``) of the
     latest issue date seen, so each month ends with its own published
     snapshot; pass ``snapshot_label`` to name it yourself."""
+    # The parameters are read once per run, not once per micro-batch.
+    ensure_checkpoint_dir(spark)
+    params = params.select("codigo", "lead_time_dias", "factor_riesgo").checkpoint(eager=True)
     lines = issue_movements(_issue_stream(spark, source, max_files_per_trigger))
     dated_lines = lines.where(F.col("codigo").isNotNull() & F.col("fecha").isNotNull()
                               & F.col("linea").isNotNull())
