@@ -4,6 +4,8 @@
 operators here range-partition by the sort key instead, cut the lineage with
 a reliable checkpoint (so the buckets cannot change if a task is re-run),
 and turn per-bucket counts and sums - one row per bucket - into offsets.
+Only an input proven (by a row-count check) to be small is ordered in one
+window, which is cheaper at that size.
 """
 
 from __future__ import annotations
@@ -15,6 +17,13 @@ from stockflow.session import ensure_checkpoint_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in 33 bits
 _ROW_MASK = (1 << _ROW_BITS) - 1
+# Inputs proven to hold at most this many rows are ordered in one window
+# (cheaper than sampling, checkpointing and offsetting for a few rows).
+SMALL_ORDER_ROWS = 200_000
+
+
+def _is_small(df: DataFrame, limit: int = SMALL_ORDER_ROWS) -> bool:
+    return df.limit(limit + 1).count() <= limit
 
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
@@ -34,6 +43,8 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "posicion",
                    buckets: int | None = None) -> DataFrame:
     """Add the 1-based position of each row in ``order`` (which must be a
     total order for positions to be unique and repeatable)."""
+    if buckets is None and _is_small(df):
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
     ranged = _ranged(df, order, buckets)
     tagged = (ranged.withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_bucket", F.shiftright("_mid", _ROW_BITS))
@@ -53,6 +64,13 @@ def with_running_total(df: DataFrame, order: list[Column], value: str,
                        buckets: int | None = None) -> DataFrame:
     """Add the running sum of ``value`` along ``order`` (inclusive), and
     optionally the 1-based position, using per-bucket offsets."""
+    if buckets is None and _is_small(df):
+        w = Window.orderBy(*order)
+        out = df.withColumn(total_name, F.sum(value).over(
+            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        if position_name:
+            out = out.withColumn(position_name, F.row_number().over(w).cast("long"))
+        return out
     ranged = _ranged(df, order, buckets)
     tagged = (ranged.withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_bucket", F.shiftright("_mid", _ROW_BITS))

@@ -79,3 +79,16 @@ def test_safety_stock_rounds_up_and_keeps_unmatched(spark):
     # 48 / 31 x 10 x 1.15 = 17.8...
     assert rows["A"].stock_seguridad == 18 and rows["A"].pedido == 583
     assert rows["B"].stock_seguridad is None and rows["B"].pedido is None
+
+
+def test_bucketed_and_single_window_paths_agree(spark):
+    from stockflow.operators.ordering import with_positions, with_running_total
+    needs = [(i * 37) % 101 for i in range(300)]
+    demand = _demand(spark, needs).select("codigo", "necesidad_anual")
+    order = [F.desc("necesidad_anual"), F.asc("codigo")]
+    small = with_running_total(demand, order, "necesidad_anual", "t", "p").orderBy("p").collect()
+    spread = with_running_total(demand, order, "necesidad_anual", "t", "p", buckets=7).orderBy("p").collect()
+    assert [tuple(r) for r in small] == [tuple(r) for r in spread]
+    a = with_positions(demand, order).orderBy("posicion").collect()
+    b = with_positions(demand, order, buckets=5).orderBy("posicion").collect()
+    assert [tuple(r) for r in a] == [tuple(r) for r in b]
