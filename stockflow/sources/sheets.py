@@ -68,17 +68,6 @@ def with_header(files: DataFrame, header_row: int = EXPORT_HEADER_ROW) -> DataFr
     return files.withColumn("_header", header.over(Window.partitionBy("path")))
 
 
-def header_positions(rows: DataFrame, headers: Sequence[tuple[str, str | None]],
-                     header_row: int = EXPORT_HEADER_ROW) -> DataFrame:
-    """One row per file that has a non-empty header row: ``path`` and the
-    1-based position of each known header (0 when absent). Headers match
-    exactly, untrimmed."""
-    head = rows.where((F.col("row_no") == header_row) & has_content("cells"))
-    cols = [F.array_position("cells", text).cast("int").alias(f"_pos_{column}")
-            for text, column in headers if column is not None]
-    return head.select("path", *cols)
-
-
 def stage_exports(rows: DataFrame, kind: LedgerKind,
                   header_row: int = EXPORT_HEADER_ROW) -> DataFrame:
     """Export rows as ledger text rows, cleaned, keeping their origin.
