@@ -7,6 +7,7 @@ shared by all executors, unlike a machine-local temporary directory.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,6 +54,10 @@ def shared_dir(spark: SparkSession) -> str:
     checkpoint = spark.conf.get("spark.checkpoint.dir", None)
     if checkpoint:
         return checkpoint.rstrip("/")
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        # One machine runs everything, so its own disk is shared by all.
+        spark.conf.set(OUTPUT_DIR_CONF, tempfile.mkdtemp(prefix="stockflow-"))
+        return spark.conf.get(OUTPUT_DIR_CONF)
     raise RuntimeError(
         "No shared folder configured: set spark.checkpoint.dir (or "
         f"{OUTPUT_DIR_CONF}) to a folder every executor can reach.")
