@@ -9,12 +9,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.llm.storage import small_table
+from stockflow.llm.storage import small_table, stored
 
 BLOCK_WORDS = 64
 MOST_REPEATS = 3
 _ROUNDS = 20
-_BUCKET_ROWS = 20_000
+_BUCKET_ROWS = 2_000
 _RUN = 5_000
 # White space, words and white space at the end: their pieces make up the text.
 _PIECE = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+(?:[\x20\x09-\x0D]+$)?"
@@ -126,6 +126,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), id_col: s
             .withColumn("_size", word_count(F.col(text_col))))
     if not texts:
         rows = rows.select(id_col, source_col, "_size")
+    rows = stored(rows, "mixing")
     totals = (rows.groupBy(F.col(source_col).alias("source"))
               .agg(F.sum("_size").alias("size"), F.count(F.lit(1)).alias("n"))).collect()
     # Strings of Python compare by code point.

@@ -21,6 +21,7 @@ from stockflow.llm.storage import stored
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 1
+ID_BYTES = 4
 _KNOWN_PIECES = 700_000
 # How byte-level BPE tokenizers split a text before merging.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -61,7 +62,8 @@ class WordEncoder:
         return np.fromiter(map(known.__getitem__, pieces), np.int64, len(pieces))
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text and then :data:`END_ID`, as lists."""
+        """The ids of each text and then :data:`END_ID`, as little-endian 32-bit
+        numbers in a row."""
         if len(self.known) > _KNOWN_PIECES:
             self._forget()
         texts = pc.fill_null(texts, "").cast(pa.string())
@@ -80,7 +82,9 @@ class WordEncoder:
         shift = (self.starts[place] - stops + lengths).astype(np.int32)
         ids = self.ids[np.arange(stops[-1], dtype=np.int32) + np.repeat(shift, lengths)]
         ends = stops[bounds[1:] + np.arange(len(texts))]
-        return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids))
+        offsets = np.append(0, ends * ID_BYTES).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(texts), [
+            None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<i4"))])
 
 
 def byte_level_encoding(path: str) -> tiktoken.Encoding:
@@ -112,12 +116,13 @@ def _tokenized(path: str) -> Callable:
             done = 0
             for block in text_blocks(batch.column(1)):
                 tokens = encoder.encode(block)
-                offsets = tokens.offsets.to_numpy().astype(np.int64)
+                sizes = pc.binary_length(tokens).to_numpy().astype(np.int64) // ID_BYTES
+                ends = np.cumsum(sizes)
                 yield pa.RecordBatch.from_pydict({
                     "id": batch.column(0).slice(done, len(block)),
-                    "part": np.full(len(block), part), "before": before + offsets[:-1],
+                    "part": np.full(len(block), part), "before": before + ends - sizes,
                     "tokens": tokens})
-                before += int(offsets[-1])
+                before += int(ends[-1])
                 done += len(block)
     return tokenize
 
@@ -127,7 +132,8 @@ def pack_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """Lay all texts end to end and cut the row of tokens every ``length``.
 
     Returns a row per piece: the document's id, ``start`` (its tokens before
-    the piece), ``tokens`` (the ids), ``doc_tokens`` (all of the document),
+    the piece), ``tokens`` (the ids as little-endian 32-bit numbers in a row, as
+    training jobs map them into memory), ``doc_tokens`` (all of the document),
     ``sequence_id`` and ``offset`` (where the piece lies in that sequence).
     Every document ends with token 1. Only the last sequence may be short.
 
@@ -144,14 +150,14 @@ def pack_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     given = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     texts = stored(given.mapInArrow(
-        _tokenized(path), "id long, part long, before long, tokens array<int>"), "packing")
-    # One row for each task of the first pass.
-    totals = texts.groupBy("part").agg(F.max(F.col("before") + F.size("tokens")).alias("total"))
+        _tokenized(path), "id long, part long, before long, tokens binary"), "packing")
+    size = F.floor(F.octet_length("tokens") / ID_BYTES)
+    # One row for each task of the first pass, so small enough to broadcast.
+    totals = texts.groupBy("part").agg(F.max(F.col("before") + size).alias("total"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     places = totals.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("at"))
-    size = F.size("tokens").cast("long")
     at = F.col("at") + F.col("before")
-    placed = texts.join(places, "part").select(
+    placed = texts.join(F.broadcast(places), "part").select(
         "id", "tokens", at.alias("at"), size.alias("doc_tokens"))
 
     def piece(sequence):
@@ -159,8 +165,8 @@ def pack_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         end = F.least((sequence + 1) * length, F.col("at") + F.col("doc_tokens"))
         return F.struct(
             (start - F.col("at")).alias("start"),
-            F.slice("tokens", (start - F.col("at") + 1).cast("int"), (end - start).cast("int"))
-            .alias("tokens"),
+            F.substr("tokens", ((start - F.col("at")) * ID_BYTES + 1).cast("int"),
+                     ((end - start) * ID_BYTES).cast("int")).alias("tokens"),
             sequence.alias("sequence_id"), (start - sequence * length).alias("offset"))
 
     sequences = F.sequence(F.floor(F.col("at") / length),
@@ -168,13 +174,3 @@ def pack_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return placed.select("id", "doc_tokens", F.explode(F.transform(sequences, piece)).alias("p")
                          ).select(F.col("id").alias(id_col), "p.start", "p.tokens", "doc_tokens",
                                   "p.sequence_id", "p.offset")
-
-
-def tokens_crc32(tokens: pa.Array) -> pa.Array:
-    """CRC-32 of each list of ids as little-endian 32-bit numbers."""
-    import zlib
-
-    values = tokens.values.to_numpy().astype("<u4")
-    offsets = tokens.offsets.to_numpy()
-    return pa.array([zlib.crc32(values[a:b]) for a, b in
-                     zip(offsets[:-1], offsets[1:], strict=True)], pa.int64())

@@ -9,7 +9,7 @@ from stockflow.llm.embeddings import near_vectors
 from stockflow.llm.licences import find_licences
 from stockflow.llm.minhash import near_duplicates
 from stockflow.llm.mixing import mix_sources, word_count
-from stockflow.llm.packing import pack_texts, tokens_crc32
+from stockflow.llm.packing import ID_BYTES, pack_texts
 from stockflow.llm.repetition import repetition_rules
 from stockflow.llm.secrets import find_secrets
 from stockflow.llm.sharding import shuffle_into_shards
@@ -44,8 +44,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of a document lies in sequences of 2048 tokens."""
     pieces = pack_texts(read_table(spark, data_dir, "documents"))
     return pieces.select(
-        "doc_id", "start", F.size("tokens").cast("long").alias("length"),
-        F.arrow_udf(tokens_crc32, "long")("tokens").alias("ids_crc32"),
+        "doc_id", "start", F.floor(F.octet_length("tokens") / ID_BYTES).alias("length"),
+        F.crc32("tokens").alias("ids_crc32"),
         "doc_tokens", "sequence_id", "offset")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
@@ -13,6 +14,10 @@ from stockflow.llm.packing import TOKENIZER_FILE, WordEncoder, pack_texts
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def ids(tokens: bytes) -> list[int]:
+    return np.frombuffer(tokens, "<u4").tolist()
+
+
 def test_pieces_encode_like_whole_texts():
     rng = random.Random(4)
     bits = ["a", "The", "don't", "12", "é", "ñandú", "!!", "\n", " ", "  ", "\t", " ", " ",
@@ -23,7 +28,7 @@ def test_pieces_encode_like_whole_texts():
     encoder = WordEncoder(PATH)
     got = encoder.encode(pa.array(texts[:1500])).to_pylist()
     got += encoder.encode(pa.array(texts[1500:])).to_pylist()
-    assert got == [x.ids + [1] for x in expected]
+    assert [*map(ids, got)] == [x.ids + [1] for x in expected]
 
 
 def test_round_trip(spark):
@@ -37,7 +42,7 @@ def test_round_trip(spark):
     by_doc: dict = {}
     for r in sorted(pieces, key=lambda r: (r.doc_id, r.start)):
         assert r.tokens and r.start == len(by_doc.setdefault(r.doc_id, []))
-        by_doc[r.doc_id] += r.tokens
+        by_doc[r.doc_id] += ids(r.tokens)
     tokenizer = Tokenizer.from_file(PATH)
     expected = [tokenizer.encode(t or "", add_special_tokens=False).ids + [1] for t in texts]
     assert [by_doc[i] for i in range(len(texts))] == expected
@@ -45,7 +50,7 @@ def test_round_trip(spark):
     filled: dict = {}
     for r in sorted(pieces, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == filled.get(r.sequence_id, 0)
-        filled[r.sequence_id] = r.offset + len(r.tokens)
+        filled[r.sequence_id] = r.offset + len(r.tokens) // 4
     assert sorted(filled) == list(range(len(filled)))
     assert all(filled[i] == 128 for i in range(len(filled) - 1))
     assert pack_texts(docs.limit(0)).count() == 0
