@@ -54,7 +54,9 @@ class WordEncoder:
         known = self.known
         new = [x for x in dict.fromkeys(pieces) if x not in known]
         if new:
-            ids = [self.encoding.encode(x, allowed_special="all") for x in new]
+            plain, special = self.encoding.encode_ordinary, self.encoding.special_tokens_set
+            ids = [self.encoding.encode(x, allowed_special="all")
+                   if any(s in x for s in special) else plain(x) for x in new]
             known.update(zip(new, range(len(self.starts) - 1, len(self.starts) + len(new)),
                              strict=False))
             self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(ids), np.int32))
