@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockflow.schemas import MONEY
-
 # Analysis quantities keep 8 decimals so sums stay exact for any realistic
 # ledger text; the typed ledger stores the 4-decimal MONEY type.
 ANALYSIS_DECIMAL = "decimal(28,8)"
@@ -59,7 +57,7 @@ def quantity(c: str | Column, dtype: str = ANALYSIS_DECIMAL) -> Column:
     return F.coalesce(read_decimal(c, dtype), F.lit(0).cast(dtype))
 
 
-def amount(c: str | Column, dtype: str = MONEY) -> Column:
+def amount(c: str | Column, dtype: str = ANALYSIS_DECIMAL) -> Column:
     """Money rule: a readable decimal, otherwise NULL."""
     return read_decimal(c, dtype)
 

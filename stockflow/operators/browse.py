@@ -24,12 +24,12 @@ def sort_order(spec: Sequence[tuple[str, bool]], tie_break: str | None = "id") -
 
 def list_ledger(ledger: DataFrame) -> DataFrame:
     """Every row in insertion (id) order with its 1-based position."""
-    return with_positions(ledger, [F.asc("id")]).orderBy("posicion")
+    return with_positions(ledger, [F.asc("id")])
 
 
 def sort_columns(ledger: DataFrame, spec: Sequence[tuple[str, bool]]) -> DataFrame:
     """Caller-chosen sort; positions follow it, ties broken by id."""
-    return with_positions(ledger, sort_order(spec)).orderBy("posicion")
+    return with_positions(ledger, sort_order(spec))
 
 
 def page_rows(ledger: DataFrame, spec: Sequence[tuple[str, bool]], page: int,

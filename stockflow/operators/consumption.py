@@ -22,6 +22,7 @@ from stockflow.operators.filters import (
     filter_family_division,
 )
 from stockflow.operators.ordering import scalar
+from stockflow.session import ensure_checkpoint_dir
 
 DAYS_PER_YEAR = 365
 
@@ -179,10 +180,18 @@ def window_days(movements: DataFrame) -> int | None:
     return scalar(observation_window(movements), "dias_periodo")
 
 
-def _consumption(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _consumption(rows: DataFrame, keys: Sequence[str], days: int | None
+                 ) -> tuple[DataFrame, int]:
+    """Consumption per ``keys`` and the window's days, from one reading of the
+    rows: groups with a NULL key count for the window only."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    totals = rows.groupBy(*keys).agg(F.sum("qty").alias("_consumo"), F.min("fecha").alias("fecha"),
+                                     F.max("fecha").alias("_last")).checkpoint()
+    if days is None:
+        days = scalar(totals.agg((F.datediff(F.max("_last"), F.min("fecha")) + 1).alias("d")), "d")
     for k in keys:
-        rows = rows.where(F.col(k).isNotNull())
-    return rows.groupBy(*keys).agg(F.sum("qty").alias("_consumo"))
+        totals = totals.where(F.col(k).isNotNull())
+    return totals, days or 1
 
 
 def annual_demand(movements: DataFrame, days: int | None = None) -> DataFrame:
@@ -191,15 +200,17 @@ def annual_demand(movements: DataFrame, days: int | None = None) -> DataFrame:
 
     One window (``days``) serves all items; it is measured over every dated
     row, NULL descriptions included, before those rows are dropped."""
-    rows = dated(movements)
-    if days is None:
-        days = window_days(movements) or 1
-    cons = _consumption(rows, ["codigo", "item"])
+    return demand_and_window(movements, days)[0]
+
+
+def demand_and_window(movements: DataFrame, days: int | None = None) -> tuple[DataFrame, int]:
+    """:func:`annual_demand` and the days of its window."""
+    cons, days = _consumption(dated(movements), ["codigo", "item"], days)
     need = round_half_even_ratio(F.col("_consumo") * DAYS_PER_YEAR, F.lit(days))
     return cons.select("codigo", "item",
                        F.col("_consumo").cast("double").alias("consumo_periodo"),
                        need.alias("necesidad_anual"),
-                       F.col("_consumo").alias("consumo_exacto"))
+                       F.col("_consumo").alias("consumo_exacto")), days
 
 
 def annual_demand_by_line(movements: DataFrame, days: int | None = None,
@@ -209,9 +220,7 @@ def annual_demand_by_line(movements: DataFrame, days: int | None = None,
     rows = dated(movements).where(F.col(line_col).isNotNull())
     if line_col != "linea":
         rows = rows.withColumn("linea", F.col(line_col))
-    if days is None:
-        days = window_days(rows) or 1
-    cons = _consumption(rows, ["linea", "codigo", "item"])
+    cons, days = _consumption(rows, ["linea", "codigo", "item"], days)
     need = ceil_ratio(F.col("_consumo") * DAYS_PER_YEAR, F.lit(days))
     return cons.select("linea", "codigo", "item",
                        F.col("_consumo").cast("double").alias("consumo_periodo"),

@@ -69,7 +69,7 @@ def _with_share(grouped: DataFrame) -> DataFrame:
     # The total is one aggregated number; it is folded in as a literal.
     total = scalar(grouped.agg(F.sum("_q").alias("t")), "t")
     share = F.lit(None).cast("double") if not total else (
-        F.col("_q") / F.lit(total)).cast("double")
+        F.col("_q").cast("double") / F.lit(float(total)))
     return grouped.withColumn("participacion", share)
 
 

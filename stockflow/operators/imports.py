@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.parsing import amount, day_first_date, nan_to_null, quantity
-from stockflow.operators.ordering import bounded_broadcast, with_running_total
+from stockflow.operators.ordering import with_running_total
 from stockflow.schemas import MONEY, LedgerKind
 
 
@@ -18,10 +18,6 @@ def select_rows_for_import(staged: DataFrame, selection: DataFrame) -> DataFrame
     return staged.join(pairs, ["path", "row_no"], "left_semi")
 
 
-# Largest number of files whose key offsets are broadcast to their rows.
-MAX_BROADCAST_FILES = 1_000_000
-
-
 def assign_row_ids(staged: DataFrame, start: int) -> DataFrame:
     """New keys above ``start`` that follow arrival, file and sheet-row order.
 
@@ -36,7 +32,7 @@ def assign_row_ids(staged: DataFrame, start: int) -> DataFrame:
     order = [F.asc_nulls_first("_arrived"), F.asc("path")]
     offsets = with_running_total(files, order, "_span", "_through")
     offsets = offsets.select("path", (F.col("_through") - F.col("_span")).alias("_offset"))
-    keyed = staged.join(bounded_broadcast(offsets, MAX_BROADCAST_FILES), "path")
+    keyed = staged.join(offsets, "path")
     return keyed.withColumn("id", (F.lit(start) + F.col("_offset") + F.col("row_no"))
                             .cast("long")).drop("_offset")
 

@@ -16,13 +16,8 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.exact import round_half_even_ratio
 from stockflow.operators.consumption import DAYS_PER_YEAR
-from stockflow.operators.ordering import bounded_broadcast
 from stockflow.session import ensure_checkpoint_dir
 
-# Largest code-to-lineage map broadcast to the issue rows.
-MAX_BROADCAST_CODES = 2_000_000
-
-
 def node_code(c: str | Column) -> Column:
     """A code as a graph node: trimmed; NULL, empty and ``nan`` are no node."""
     t = F.trim(F.col(c) if isinstance(c, str) else c)
@@ -90,11 +85,11 @@ def demand_by_lineage(movements: DataFrame, lineage: DataFrame, days: int) -> Da
     split in two: trimmed codes are mapped to their root, the item text is
     ignored, and the need is half-even on the exact value."""
     rows = movements.where(F.col("fecha").isNotNull()).select(
-        F.trim("codigo").alias("codigo"), "qty")
-    mapping = bounded_broadcast(lineage.select("codigo", "raiz"), MAX_BROADCAST_CODES)
+        F.trim("codigo").alias("codigo"), "qty").groupBy("codigo").agg(F.sum("qty").alias("qty"))
+    mapping = lineage.select("codigo", "raiz")
     joined = rows.join(mapping, "codigo", "left").withColumn(
         "raiz", F.coalesce("raiz", "codigo"))
-    agg = joined.groupBy("raiz").agg(F.countDistinct("codigo").alias("codigos"),
+    agg = joined.groupBy("raiz").agg(F.count("codigo").alias("codigos"),
                                      F.sum("qty").alias("_c"))
     return agg.select("raiz", "codigos", F.col("_c").cast("double").alias("consumo_periodo"),
                       round_half_even_ratio(F.col("_c") * DAYS_PER_YEAR, F.lit(days))

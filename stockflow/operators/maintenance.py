@@ -14,11 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.parsing import month_label
-from stockflow.operators.ordering import bounded_broadcast
-
-# Largest lookup broadcast to the jobs; bigger lookups are shuffle-joined.
-MAX_BROADCAST_LOOKUP = 1_000_000
-
 
 def asset_places(assets: DataFrame, base: DataFrame, structures: DataFrame,
                  subsystems: DataFrame, systems: DataFrame,
@@ -48,8 +43,8 @@ def work_order_context(work_orders: DataFrame, classifiers: DataFrame,
                             F.col("fk_line").alias("_line"))
     cls = classifiers.select(F.col("id").alias("_type"), F.col("name").alias("Categoria"))
     line = locations.select(F.col("id").alias("_line"), F.col("location").alias("linea"))
-    return (wo.join(bounded_broadcast(cls, MAX_BROADCAST_LOOKUP), "_type")
-            .join(bounded_broadcast(line, MAX_BROADCAST_LOOKUP), "_line")
+    return (wo.join(cls, "_type")
+            .join(line, "_line")
             .select("_wo", "Categoria", "linea"))
 
 
@@ -59,11 +54,8 @@ def enrich_unplanned(unplanned: DataFrame, work_orders: DataFrame,
                      subsystems: DataFrame, systems: DataFrame) -> DataFrame:
     """Every unplanned job that links through all nine tables, with line,
     structure, place, category, system and subsystem (unordered)."""
-    places = bounded_broadcast(
-        asset_places(assets, base, structures, subsystems, systems, locations),
-        MAX_BROADCAST_LOOKUP)
-    orders = bounded_broadcast(work_order_context(work_orders, classifiers, locations),
-                               MAX_BROADCAST_LOOKUP)
+    places = asset_places(assets, base, structures, subsystems, systems, locations)
+    orders = work_order_context(work_orders, classifiers, locations)
     jobs = unplanned.select("id", "fk_work_order", "fk_asset", "reported_at", "closed_at",
                             "description", "downtime_minutes", "status")
     enriched = (jobs.join(orders, jobs["fk_work_order"] == orders["_wo"])

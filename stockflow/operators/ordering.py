@@ -1,11 +1,9 @@
-"""Global order without a single-partition window, and size-checked broadcasts.
+"""Global order without bringing all rows into one task.
 
-``Window.orderBy(...)`` with no partition moves every row into one task. The
-operators here range-partition by the sort key instead, cut the lineage with
-a reliable checkpoint (so the buckets cannot change if a task is re-run),
-and turn per-bucket counts and sums - one row per bucket - into offsets.
-Only an input proven (by a row-count check) to be small is ordered in one
-window, which is cheaper at that size.
+The operators here range-partition by the sort key, cut the lineage with a
+reliable checkpoint (so the buckets cannot change if a task is re-run), and
+turn per-bucket counts and sums - one row per bucket - into offsets. Rows come
+out in order, so no second sort is needed.
 """
 
 from __future__ import annotations
@@ -17,41 +15,33 @@ from stockflow.session import ensure_checkpoint_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in 33 bits
 _ROW_MASK = (1 << _ROW_BITS) - 1
-# Inputs proven to hold at most this many rows are ordered in one window
-# (cheaper than sampling, checkpointing and offsetting for a few rows).
-SMALL_ORDER_ROWS = 200_000
+_BUCKET_BYTES = 256 << 20
 
 
-def _is_small(df: DataFrame, limit: int = SMALL_ORDER_ROWS) -> bool:
-    return df.limit(limit + 1).count() <= limit
-
-
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return buckets
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _bucket_count(df: DataFrame) -> int:
+    """As many buckets as a shuffle has, and more if they would grow large."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    by_size = min(100_000, int(str(size)) // _BUCKET_BYTES)
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), by_size)
 
 
 def _ranged(df: DataFrame, order: list[Column], buckets: int | None) -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
-    n = _bucket_count(df, buckets)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    return ranged.checkpoint(eager=True)
+    ranged = df.repartitionByRange(buckets or _bucket_count(df), *order)
+    row = F.monotonically_increasing_id()
+    return (ranged.sortWithinPartitions(*order).checkpoint(eager=True).withColumn("_mid", row)
+            .withColumn("_bucket", F.shiftright("_mid", _ROW_BITS))
+            .withColumn("_row", F.col("_mid").bitwiseAND(F.lit(_ROW_MASK))))
 
 
 def with_positions(df: DataFrame, order: list[Column], name: str = "posicion",
                    buckets: int | None = None) -> DataFrame:
-    """Add the 1-based position of each row in ``order`` (which must be a
-    total order for positions to be unique and repeatable)."""
-    if buckets is None and _is_small(df):
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
-    ranged = _ranged(df, order, buckets)
-    tagged = (ranged.withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_bucket", F.shiftright("_mid", _ROW_BITS))
-              .withColumn("_row", F.col("_mid").bitwiseAND(F.lit(_ROW_MASK))))
+    """The rows in ``order``, with the 1-based position of each (``order`` must
+    be total for positions to be unique and repeatable)."""
+    tagged = _ranged(df, order, buckets)
     sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per bucket: the bucket count is a setting, so this is bounded.
+    # One row per bucket, so small enough to broadcast.
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0))
                            .alias("_before"))
     out = tagged.join(F.broadcast(offsets), "_bucket")
@@ -64,17 +54,7 @@ def with_running_total(df: DataFrame, order: list[Column], value: str,
                        buckets: int | None = None) -> DataFrame:
     """Add the running sum of ``value`` along ``order`` (inclusive), and
     optionally the 1-based position, using per-bucket offsets."""
-    if buckets is None and _is_small(df):
-        w = Window.orderBy(*order)
-        out = df.withColumn(total_name, F.sum(value).over(
-            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        if position_name:
-            out = out.withColumn(position_name, F.row_number().over(w).cast("long"))
-        return out
-    ranged = _ranged(df, order, buckets)
-    tagged = (ranged.withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_bucket", F.shiftright("_mid", _ROW_BITS))
-              .withColumn("_row", F.col("_mid").bitwiseAND(F.lit(_ROW_MASK))))
+    tagged = _ranged(df, order, buckets)
     sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"),
                                           F.sum(value).alias("_s"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -92,14 +72,6 @@ def with_running_total(df: DataFrame, order: list[Column], value: str,
     return out.drop("_mid", "_bucket", "_row", "_n_before", "_s_before")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` has at most
-    ``max_rows`` rows; otherwise leave the join to a shuffle."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def scalar(df: DataFrame, column: str):
     """The single value of a one-row aggregate (None when there is no row)."""
     row = df.select(column).first()

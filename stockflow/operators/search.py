@@ -13,11 +13,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.operators.ordering import bounded_broadcast
-
-# Largest set of matches broadcast to the registry.
-MAX_BROADCAST_MATCHES = 2_000_000
-
 
 def query_terms(query: str) -> list[str]:
     """Terms of a keyword query: the query split on white space."""
@@ -63,5 +58,5 @@ def search_any_term(docs: DataFrame, query: str, case_sensitive: bool = False,
 
 def filter_registry(registry: DataFrame, matches: DataFrame, key: str = "doc_id") -> DataFrame:
     """Registry (metadata) rows of the matched documents."""
-    ids = bounded_broadcast(matches.select(key).distinct(), MAX_BROADCAST_MATCHES)
+    ids = matches.select(key).distinct()
     return registry.join(ids, key, "left_semi")

@@ -22,10 +22,11 @@ def scoped_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.issue_movements(ledger(spark, data_dir, "salidas"))
 
 
-def item_rotation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_rotation_report(spark: SparkSession, data_dir: str,
+    path: str | None = None) -> DataFrame:
     """Rank chemical items by issue count and quantity; save the full table."""
     result = C.item_rotation(scoped_issues(spark, data_dir))
-    return export_report(result, f"{run_folder(spark, 'item_rotation')}/report")
+    return export_report(result, path or f"{run_folder(spark, 'item_rotation')}/report")
 
 
 def top_rotation_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,16 +41,18 @@ def issue_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
                        "dias_transcurridos")
 
 
-def mtbo_by_item_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def mtbo_by_item_report(spark: SparkSession, data_dir: str,
+    path: str | None = None) -> DataFrame:
     """Mean time between issues per item, fastest first; saved as a report."""
     result = C.mtbo_by_item(scoped_issues(spark, data_dir))
-    return export_report(result, f"{run_folder(spark, 'mtbo_by_item')}/report")
+    return export_report(result, path or f"{run_folder(spark, 'mtbo_by_item')}/report")
 
 
-def mtbo_by_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def mtbo_by_line_report(spark: SparkSession, data_dir: str,
+    path: str | None = None) -> DataFrame:
     """Mean time between issues per transport line and item; saved as a report."""
     result = C.mtbo_by_line(scoped_issues(spark, data_dir))
-    return export_report(result, f"{run_folder(spark, 'mtbo_by_line')}/report")
+    return export_report(result, path or f"{run_folder(spark, 'mtbo_by_line')}/report")
 
 
 def top_fastest_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,14 +70,15 @@ def annual_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.annual_demand(scoped_issues(spark, data_dir)).drop("consumo_exacto")
 
 
-def annual_demand_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_demand_report(spark: SparkSession, data_dir: str,
+    path: str | None = None) -> DataFrame:
     """Projected yearly need per chemical item, largest first; saved as a report.
 
     This answers "how many units of each chemical supply does maintenance
     need next year?"."""
     result = annual_demand(spark, data_dir).orderBy(
         F.desc("necesidad_anual"), "codigo", "item")
-    return export_report(result, f"{run_folder(spark, 'annual_demand')}/report")
+    return export_report(result, path or f"{run_folder(spark, 'annual_demand')}/report")
 
 
 def top_annual_demand(spark: SparkSession, data_dir: str) -> DataFrame:

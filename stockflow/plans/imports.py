@@ -22,28 +22,33 @@ from stockflow.sources.fallback import scan_with_fallback
 from stockflow.sources.jdbc import jdbc_reader_from_conf
 from stockflow.sources.ledger_store import (
     append_ledger,
+    ensure_ledger,
     max_id,
     read_ledger,
     write_partitioned,
 )
-from stockflow.sources.tables import ledger
+from stockflow.sources.tables import ledger, read_table
+from stockflow.sources.xlsx import parse_workbooks
 
 # Budget lines listed by the catalogue's example code filter.
 EXAMPLE_BUDGET_CODES = ("31120", "34110", "39890")
 
 
 def import_workbooks(spark: SparkSession, rows: DataFrame, kind: LedgerKind,
-                     current_ledger: DataFrame, target: str, status_path: str) -> DataFrame:
+                     current_ledger: DataFrame, target: str, status_path: str,
+                     prefix: str | None = None) -> DataFrame:
     """Stage, key and append one ledger's landed workbooks; return the
     appended rows. ``current_ledger`` supplies the key to continue from."""
     # Staged rows feed the key offsets, the ledger and the file status:
     # kept (memory, then disk) so the cleaning runs once.
-    staged = sheets.stage_exports(rows, kind).persist(StorageLevel.MEMORY_AND_DISK)
-    start = max_id(current_ledger)
+    staged = sheets.stage_exports(rows, kind, prefix).persist(StorageLevel.MEMORY_AND_DISK)
+    # The target may hold rows of earlier imports.
+    ensure_ledger(spark, target, kind)
+    start = max(max_id(current_ledger), max_id(read_ledger(spark, target, kind)))
     keyed = assign_row_ids(staged, start)
     append_ledger(keyed, target, kind)
-    status = sheets.file_status(rows.where(F.col("path").startswith(kind.landing_prefix)),
-                                staged)
+    prefix = prefix or kind.landing_prefix
+    status = sheets.file_status(rows.where(F.col("path").startswith(prefix)), staged, prefix)
     status.write.mode("append").parquet(status_path)
     staged.unpersist()
     return read_ledger(spark, target, kind).where(F.col("id") > start)
@@ -67,6 +72,46 @@ def import_receipts(spark: SparkSession, data_dir: str, target: str | None = Non
     return _import(spark, data_dir, RECEIPTS, target)
 
 
+def read_uploaded_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sheet rows of every uploaded Excel file, or why it can't be read."""
+    return parse_workbooks(read_table(spark, data_dir, "workbooks"))
+
+
+def import_uploads(spark: SparkSession, data_dir: str, kind: LedgerKind, current: DataFrame,
+                   target: str, status_path: str) -> DataFrame:
+    """Import one ledger's uploaded Excel files; return the new rows."""
+    files = read_table(spark, data_dir, "workbooks")
+    prefix = f"uploads/{kind.name}/"
+    # Kept, as both the rows and the status of the files come from it.
+    rows = parse_workbooks(files.where(F.col("path").startswith(prefix))).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    new = import_workbooks(spark, rows, kind, current, target, status_path, prefix)
+    rows.unpersist()
+    return new
+
+
+def import_issues_from_xlsx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import every uploaded issues workbook into a ledger of its own."""
+    folder = run_folder(spark, "import_xlsx")
+    return import_uploads(spark, data_dir, ISSUES, ledger(spark, data_dir, ISSUES.name),
+                          f"{folder}/salidas", f"{folder}/status")
+
+
+def refresh_live_receipts_ledger(spark: SparkSession, data_dir: str, target: str | None = None,
+                                 status_path: str | None = None) -> DataFrame:
+    """Import the uploaded receipts workbooks into the ledger in use, and
+    return that whole ledger. A ``target`` without a ledger first gets the
+    warehouse's receipts."""
+    folder = run_folder(spark, "live_receipts")
+    target = target or f"{folder}/ingresos"
+    ensure_ledger(spark, target, RECEIPTS)
+    current = ledger(spark, data_dir, RECEIPTS.name)
+    if read_ledger(spark, target, RECEIPTS).isEmpty():
+        append_ledger(current, target, RECEIPTS)
+    import_uploads(spark, data_dir, RECEIPTS, current, target, status_path or f"{folder}/status")
+    return read_ledger(spark, target, RECEIPTS)
+
+
 def staged_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed issues rows as they would be imported, with their origin."""
     staged = sheets.stage_exports(sheets.read_sheet_rows(spark, data_dir), ISSUES)

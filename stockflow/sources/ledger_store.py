@@ -44,7 +44,8 @@ def append_ledger(rows: DataFrame, path: str, kind: LedgerKind) -> None:
     Rows are appended as given: importing a file twice adds its rows twice.
     """
     out = rows.select(*kind.columns).withColumn(PARTITION_COLUMN, movement_year(kind))
-    out.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
+    # Rows of a year come together, so that a year gets few large files.
+    out.hint("rebalance", PARTITION_COLUMN).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
 
 
 def read_ledger(spark: SparkSession, path: str, kind: LedgerKind) -> DataFrame:
@@ -56,5 +57,5 @@ def read_ledger(spark: SparkSession, path: str, kind: LedgerKind) -> DataFrame:
 def write_partitioned(df: DataFrame, path: str, year_col: str) -> DataFrame:
     """Write ``df`` partitioned by the year of ``year_col`` and read it back."""
     out = df.withColumn(PARTITION_COLUMN, F.year(year_col).cast("int"))
-    out.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(path)
+    out.hint("rebalance", PARTITION_COLUMN).write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(path)
     return df.sparkSession.read.parquet(path).select(*df.columns)

@@ -68,17 +68,18 @@ def with_header(files: DataFrame, header_row: int = EXPORT_HEADER_ROW) -> DataFr
     return files.withColumn("_header", header.over(Window.partitionBy("path")))
 
 
-def stage_exports(rows: DataFrame, kind: LedgerKind,
+def stage_exports(rows: DataFrame, kind: LedgerKind, prefix: str | None = None,
                   header_row: int = EXPORT_HEADER_ROW) -> DataFrame:
     """Export rows as ledger text rows, cleaned, keeping their origin.
 
+    Files are those under ``prefix``, by default the kind's landing folder.
     Output: ``path, row_no, arrived`` and the ledger's text columns. Files
     without a usable header give nothing; blank rows are dropped, and so are
     rows without a document code when the file has that column. Columns the
     file lacks, and missing trailing cells, are NULL. One shuffle (by file)
     serves deduplication, the header lookup and the cell mapping.
     """
-    files = with_header(workbook_rows(rows, prefix=kind.landing_prefix), header_row)
+    files = with_header(workbook_rows(rows, prefix=prefix or kind.landing_prefix), header_row)
     data = files.where((F.col("row_no") > header_row) & has_content("cells")
                        & F.col("_header").isNotNull())
     mapped = [c for _, c in kind.headers if c is not None]
@@ -110,7 +111,9 @@ def file_status(rows: DataFrame, staged: DataFrame, prefix: str = "landing/",
     files = workbook_rows(rows, prefix=prefix)
     per_file = files.groupBy("path").agg(
         F.max(F.when((F.col("row_no") == header_row) & has_content("cells"), 1)
-              .otherwise(0)).alias("_has_header"))
+              .otherwise(0)).alias("_has_header"),
+        (F.max("mensaje") if "mensaje" in rows.columns else F.lit(None).cast("string"))
+        .alias("_mensaje"))
     counts = staged.groupBy("path").agg(F.count(F.lit(1)).alias("_filas"))
     ok = F.col("_has_header") == 1
     return (per_file.join(counts, "path", "left")
@@ -120,7 +123,8 @@ def file_status(rows: DataFrame, staged: DataFrame, prefix: str = "landing/",
                     F.when(ok, F.coalesce("_filas", F.lit(0))).otherwise(0)
                     .cast("long").alias("filas"),
                     F.when(ok, F.lit(None).cast("string"))
-                    .otherwise(F.lit(f"no header row (row {header_row} is missing or empty)"))
+                    .otherwise(F.coalesce("_mensaje", F.lit(
+                        f"no header row (row {header_row} is missing or empty)")))
                     .alias("mensaje")))
 
 

@@ -1,260 +1,145 @@
-"""Excel workbooks (``.xlsx``): reading the first sheet of many files, and
-writing one workbook per group of a result.
+"""Excel workbooks (``.xlsx``): the first sheet of many files as sheet rows.
 
-A workbook cannot be split, so parallelism comes from the number of files:
-``binaryFile`` lists them, and each task parses its files with the standard
-library (``zipfile`` + ``xml.etree``) into sheet rows - the same
-``path, row_no, arrived, cells`` shape the staging operators take. Shared
-and inline strings, sparse cells and date cells (rendered as
-``yyyy-MM-dd HH:mm:ss`` text) are handled; formulas contribute their cached
-value. The parser and writer are defined inside factories so they ship to
-the executors by value.
+A workbook cannot be split, so files are read in parallel. A file that can't
+be opened gives one row with an error message and stops no other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+import io
+import re
+import xml.etree.ElementTree as ET
+import zipfile
+from collections.abc import Iterable, Iterator
+from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.schemas import SHEET_ROWS_SCHEMA
-
-
-def _sheet_parser():
-    def parse_batches(batches):
-        import datetime as dt
-        import io
-        import re
-        import zipfile
-        import xml.etree.ElementTree as ET
-
-        import pandas as pd
-
-        ns = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-              "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
-              "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
-        # Built-in number formats that display dates or times.
-        builtin_date_formats = set(range(14, 23)) | {45, 46, 47}
-        epoch = dt.datetime(1899, 12, 30)
-
-        def text_of(node):
-            return "".join(t.text or "" for t in node.iter(f"{{{ns['m']}}}t"))
-
-        def column_index(ref):
-            letters = re.match(r"[A-Z]+", ref).group(0)
-            n = 0
-            for ch in letters:
-                n = n * 26 + (ord(ch) - 64)
-            return n - 1
-
-        def date_styles(zf):
-            if "xl/styles.xml" not in zf.namelist():
-                return set()
-            root = ET.fromstring(zf.read("xl/styles.xml"))
-            custom = {}
-            for fmt in root.iter(f"{{{ns['m']}}}numFmt"):
-                code = re.sub(r'"[^"]*"|\[[^\]]*\]', "", fmt.get("formatCode", "")).lower()
-                custom[int(fmt.get("numFmtId"))] = any(c in code for c in "dmyhs")
-            styles = set()
-            xfs = root.find("m:cellXfs", ns)
-            for i, xf in enumerate([] if xfs is None else xfs.findall("m:xf", ns)):
-                fid = int(xf.get("numFmtId", "0"))
-                if fid in builtin_date_formats or custom.get(fid, False):
-                    styles.add(i)
-            return styles
-
-        def first_sheet(zf):
-            wb = ET.fromstring(zf.read("xl/workbook.xml"))
-            sheet = wb.find("m:sheets/m:sheet", ns)
-            rid = sheet.get(f"{{{ns['r']}}}id")
-            rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-            for rel in rels.findall("p:Relationship", ns):
-                if rel.get("Id") == rid:
-                    target = rel.get("Target").lstrip("/")
-                    return target if target.startswith("xl/") else f"xl/{target}"
-            raise ValueError("first sheet not found")
-
-        def parse(content):
-            zf = zipfile.ZipFile(io.BytesIO(content))
-            shared = []
-            if "xl/sharedStrings.xml" in zf.namelist():
-                sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-                shared = [text_of(si) for si in sst.findall("m:si", ns)]
-            dates = date_styles(zf)
-            sheet = ET.fromstring(zf.read(first_sheet(zf)))
-            for row in sheet.iter(f"{{{ns['m']}}}row"):
-                cells = {}
-                for c in row.findall("m:c", ns):
-                    kind, style = c.get("t", "n"), int(c.get("s", "0"))
-                    v = c.find("m:v", ns)
-                    if kind == "inlineStr":
-                        is_ = c.find("m:is", ns)
-                        value = None if is_ is None else text_of(is_)
-                    elif v is None or v.text is None:
-                        value = None
-                    elif kind == "s":
-                        value = shared[int(v.text)]
-                    elif kind == "b":
-                        value = "True" if v.text == "1" else "False"
-                    elif kind == "n" and style in dates:
-                        stamp = epoch + dt.timedelta(days=float(v.text))
-                        value = stamp.replace(microsecond=0).strftime("%Y-%m-%d %H:%M:%S")
-                    else:
-                        value = v.text
-                    cells[column_index(c.get("r"))] = value
-                width = max(cells) + 1 if cells else 0
-                yield int(row.get("r")), [cells.get(i) for i in range(width)]
-
-        for batch in batches:
-            out = {"path": [], "row_no": [], "arrived": [], "cells": []}
-            for path, arrived, content in zip(batch["path"], batch["modificationTime"],
-                                              batch["content"]):
-                for row_no, cells in parse(content):
-                    out["path"].append(path)
-                    out["row_no"].append(row_no)
-                    out["arrived"].append(arrived)
-                    out["cells"].append(cells)
-            yield pd.DataFrame(out)
-
-    return parse_batches
+WORKBOOK_ROWS = ("path string, row_no int, arrived timestamp_ntz, cells array<string>, "
+                 "estado string, mensaje string")
+
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+       "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
+_MAIN = "{" + _NS["m"] + "}"
+_SHEET_LINK = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+# Built-in number formats that display dates or times.
+_DATE_FORMATS = {*range(14, 23), 45, 46, 47}
+_EPOCH = dt.datetime(1899, 12, 30)
+
+
+def _text(node: ET.Element) -> str:
+    # Phonetic hints (rPh) aren't part of the text.
+    runs = [node, *node.findall("m:r", _NS)]
+    return "".join(t.text or "" for run in runs for t in run.findall("m:t", _NS))
+
+
+def _date_styles(book: zipfile.ZipFile) -> set[int]:
+    if "xl/styles.xml" not in book.namelist():
+        return set()
+    root = ET.fromstring(book.read("xl/styles.xml"))
+    dates = set(_DATE_FORMATS)
+    for fmt in root.iter(_MAIN + "numFmt"):
+        shown = re.sub(r'"[^"]*"|\\.|\[[^\]]*\]', "", fmt.get("formatCode", ""))
+        if re.search("[dmyhs]", shown.lower()):
+            dates.add(int(fmt.get("numFmtId", -1)))
+    return {i for i, xf in enumerate(root.findall("m:cellXfs/m:xf", _NS))
+            if int(xf.get("numFmtId", 0)) in dates}
+
+
+def _first_sheet(book: zipfile.ZipFile) -> str:
+    sheet = ET.fromstring(book.read("xl/workbook.xml")).find("m:sheets/m:sheet", _NS)
+    links = ET.fromstring(book.read("xl/_rels/workbook.xml.rels")).findall("p:Relationship", _NS)
+    target = {x.get("Id"): x.get("Target") for x in links}[sheet.get(_SHEET_LINK)]
+    return target.lstrip("/") if target.startswith("/") else f"xl/{target}"
+
+
+def _column(reference: str) -> int:
+    number = 0
+    for letter in re.match("[A-Z]+", reference)[0]:
+        number = number * 26 + ord(letter) - 64
+    return number - 1
+
+
+def sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
+    """Number and cells of each row with a non-empty cell in the first sheet.
+
+    Text is kept as it is, numbers become plain decimals and dates
+    ``yyyy-MM-dd HH:mm:ss``; formulas give their stored value."""
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        shared = []
+        if "xl/sharedStrings.xml" in book.namelist():
+            root = ET.fromstring(book.read("xl/sharedStrings.xml"))
+            shared = [_text(x) for x in root.findall("m:si", _NS)]
+        dates = _date_styles(book)
+        sheet = ET.fromstring(book.read(_first_sheet(book)))
+
+    def value(cell: ET.Element) -> str | None:
+        kind, stored = cell.get("t", "n"), cell.findtext("m:v", None, _NS)
+        if kind == "inlineStr":
+            inline = cell.find("m:is", _NS)
+            return None if inline is None else _text(inline) or None
+        if not stored:
+            return None
+        if kind == "s":
+            return shared[int(stored)] or None
+        if kind == "b":
+            return "True" if stored == "1" else "False"
+        if kind != "n":
+            return stored
+        if int(cell.get("s", 0)) in dates:
+            moment = _EPOCH + dt.timedelta(seconds=round(float(stored) * 86400))
+            return moment.strftime("%Y-%m-%d %H:%M:%S")
+        return format(Decimal(repr(float(stored))).normalize(), "f")
+
+    number = 0
+    for row in sheet.iter(_MAIN + "row"):
+        number = int(row.get("r", number + 1))
+        cells: list[str | None] = []
+        for cell in row.findall("m:c", _NS):
+            place = _column(cell.get("r")) if cell.get("r") else len(cells)
+            cells += [None] * (place - len(cells)) + [value(cell)]
+        while cells and cells[-1] is None:
+            cells.pop()
+        if cells:
+            yield number, cells
+
+
+def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            try:
+                rows = [(*r, "procesado", None) for r in sheet_rows(batch.column(2)[i].as_py() or b"")]
+            except Exception as error:  # whatever is wrong with the file
+                rows = [(0, None, "error", f"{type(error).__name__}: {error}")]
+            if rows:
+                number, cells, state, message = zip(*rows, strict=True)
+                same = pa.array([i] * len(rows))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(same), pa.array(number, pa.int32()),
+                     batch.column(1).take(same), pa.array(cells, pa.list_(pa.string())),
+                     pa.array(state), pa.array(message, pa.string())],
+                    ["path", "row_no", "arrived", "cells", "estado", "mensaje"])
+
+
+def parse_workbooks(files: DataFrame) -> DataFrame:
+    """Sheet rows of ``files (path, arrived, content)``, with ``estado`` and
+    ``mensaje``: ``error`` and why, in row 0, for a file that can't be read."""
+    return files.select("path", F.col("arrived").cast("timestamp_ntz").alias("arrived"), "content"
+                        ).mapInArrow(_read, WORKBOOK_ROWS)
 
 
 def read_workbooks(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
     """Sheet rows of every ``.xlsx`` file under ``location`` (recursively).
 
-    ``path`` is made relative to ``root`` when given (e.g. the landing
-    folder's parent), so staged rows keep stable names wherever the files
-    are mounted."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
-             .option("recursiveFileLookup", "true").load(location)
-             .select("path", "modificationTime", "content"))
-    rows = files.mapInPandas(_sheet_parser(), SHEET_ROWS_SCHEMA)
+    With ``root``, such as the landing folder's parent, ``path`` starts below
+    it, so names stay the same wherever the files are mounted."""
+    path = F.regexp_replace("path", "^file:/*", "/")
     if root:
-        prefix = root.rstrip("/") + "/"
-        rows = rows.withColumn("path", F.regexp_replace(
-            F.regexp_replace("path", r"^file:", ""), "^" + _regex_literal(prefix), ""))
-    return rows
-
-
-def _regex_literal(text: str) -> str:
-    return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in text)
-
-
-def _group_writer(folder: str, name_col: str, mode: str,
-                  columns: Sequence[str] = (), header: bool = True, part_col: str | None = None):
-    """Per-group function writing one workbook from a pandas frame.
-
-    ``mode`` ``table``: rows of ``columns`` (with a header row) from row 1;
-    ``mode`` ``sheet``: ``row_no``/``cells`` pairs placed as given."""
-    def write_group(pdf):
-        import os
-        import re
-        import zipfile
-        from xml.sax.saxutils import escape
-
-        import pandas as pd
-
-        key = str(pdf[name_col].iloc[0])
-        if mode == "sheet":
-            relative = key
-            numbered = sorted(((int(r), list(c) if c is not None else [])
-                               for r, c in zip(pdf["row_no"], pdf["cells"])), key=lambda t: t[0])
-        else:
-            stem = re.sub(r"[^A-Za-z0-9._-]+", "_", key) or "empty"
-            parts = int(pdf["_parts"].iloc[0]) if "_parts" in pdf.columns else 1
-            if part_col and parts > 1:
-                stem = f"{stem}-part{int(pdf[part_col].iloc[0]):05d}"
-            relative = stem + ".xlsx"
-            values = pdf[list(columns)].astype(object)
-            body = values.where(values.notna(), None).values.tolist()
-            rows = ([list(columns)] if header else []) + body
-            numbered = [(i + 1, [None if v is None else str(v) for v in r])
-                        for i, r in enumerate(rows)]
-        target = os.path.join(re.sub(r"^file:", "", folder), relative)
-        os.makedirs(os.path.dirname(target), exist_ok=True)
-
-        def letters(i):
-            out = ""
-            i += 1
-            while i:
-                i, r = divmod(i - 1, 26)
-                out = chr(65 + r) + out
-            return out
-
-        xml_rows = []
-        for row_no, cells in numbered:
-            xml_cells = [f'<c r="{letters(i)}{row_no}" t="inlineStr"><is>'
-                         f'<t xml:space="preserve">{escape(v)}</t></is></c>'
-                         for i, v in enumerate(cells) if v is not None]
-            xml_rows.append(f'<row r="{row_no}">{"".join(xml_cells)}</row>')
-        head = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-        main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
-        rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-        pkg = "http://schemas.openxmlformats.org/package/2006/relationships"
-        parts = {
-            "[Content_Types].xml": head +
-                '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
-                '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
-                '<Default Extension="xml" ContentType="application/xml"/>'
-                '<Override PartName="/xl/workbook.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
-                '<Override PartName="/xl/worksheets/sheet1.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
-                "</Types>",
-            "_rels/.rels": head + f'<Relationships xmlns="{pkg}">'
-                f'<Relationship Id="rId1" Type="{rel}/officeDocument" Target="xl/workbook.xml"/></Relationships>',
-            "xl/workbook.xml": head + f'<workbook xmlns="{main}" xmlns:r="{rel}">'
-                '<sheets><sheet name="Hoja1" sheetId="1" r:id="rId1"/></sheets></workbook>',
-            "xl/_rels/workbook.xml.rels": head + f'<Relationships xmlns="{pkg}">'
-                f'<Relationship Id="rId1" Type="{rel}/worksheet" Target="worksheets/sheet1.xml"/></Relationships>',
-            "xl/worksheets/sheet1.xml": head + f'<worksheet xmlns="{main}"><sheetData>'
-                + "".join(xml_rows) + "</sheetData></worksheet>",
-        }
-        with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-            for part, text in parts.items():
-                zf.writestr(part, text)
-        return pd.DataFrame({"grupo": [key], "archivo": [target], "filas": [len(pdf)]})
-
-    return write_group
-
-
-_WRITTEN = "grupo string, archivo string, filas long"
-
-
-# Data rows per workbook: Excel's sheet limit (1,048,576 rows) less a header.
-MAX_ROWS_PER_WORKBOOK = 1_000_000
-# Largest number of groups whose part counts are broadcast to the rows.
-MAX_BROADCAST_GROUPS = 1_000_000
-
-
-def write_workbooks(df: DataFrame, folder: str, group_col: str,
-                    columns: Sequence[str] | None = None, header: bool = True,
-                    max_rows: int = MAX_ROWS_PER_WORKBOOK) -> DataFrame:
-    """One ``.xlsx`` workbook per value of ``group_col`` under ``folder``
-    (a folder every executor can write to); returns one row per workbook
-    (group, file, data rows).
-
-    A group larger than ``max_rows`` is split by a hash of the row into
-    ``<group>-partNNNNN.xlsx`` workbooks of at most about ``max_rows`` rows
-    each, so no task ever holds a hot group whole.
-
-    Workbooks are written with Python file I/O from the executors, so
-    ``folder`` must be a file system mounted on every executor (CSV and
-    Parquet reports go through Spark's writers to any storage)."""
-    from stockflow.operators.ordering import bounded_broadcast
-
-    cols = list(columns or df.columns)
-    sizes = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("_n"))
-    # Twice as many parts as strictly needed: hashing never fills one past max_rows.
-    parts = sizes.select(group_col, F.greatest(F.lit(1), F.ceil(F.col("_n") * 2 / max_rows))
-                         .cast("int").alias("_parts"))
-    tagged = df.join(bounded_broadcast(parts, MAX_BROADCAST_GROUPS), group_col)
-    tagged = tagged.withColumn("_part", F.pmod(F.xxhash64(*cols), F.col("_parts")))
-    writer = _group_writer(folder, group_col, "table", cols, header, part_col="_part")
-    return tagged.groupBy(group_col, "_part").applyInPandas(writer, _WRITTEN)
-
-
-def write_sheet_rows(rows: DataFrame, folder: str) -> DataFrame:
-    """Write sheet rows (``path, row_no, cells``) back as workbooks, one per
-    ``path`` under ``folder``, keeping row numbers and cell positions."""
-    writer = _group_writer(folder, "path", "sheet")
-    return rows.select("path", "row_no", "cells").groupBy("path").applyInPandas(writer, _WRITTEN)
+        path = F.replace(path, F.lit(root.rstrip("/") + "/"), F.lit(""))
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+             .option("recursiveFileLookup", "true").load(location))
+    return parse_workbooks(files.select(path.alias("path"), F.col("modificationTime").alias("arrived"),
+                                        "content"))

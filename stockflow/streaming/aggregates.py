@@ -4,8 +4,8 @@ Issue lines may carry dates years before lines already seen; no watermark
 is set, so late rows always update their month. The state holds one row
 per group - months x store locations, or lines x items - which is bounded
 by the calendar and the catalogue, not by the number of issue lines.
-Each micro-batch overwrites the published table with the complete result,
-so a replayed batch never double counts.
+Each micro-batch publishes the complete result in a folder of its own, so a
+replayed batch never double counts, and readers always find a whole table.
 """
 
 from __future__ import annotations
@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.parsing import day_first_date, month_label, quantity
 from stockflow.operators.consumption import issue_movements
-from stockflow.operators.planning import reorder_points
+from stockflow.operators.planning import monthly_line_consumption, reorder_history
 from stockflow.schemas import ISSUES
 from stockflow.session import ensure_checkpoint_dir
 
+BATCH_COLUMN = "lote"
+
 
 def _issue_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None):
     reader = spark.readStream.schema(ISSUES.text_schema())
@@ -36,6 +38,17 @@ def _run(aggregated: DataFrame, publish, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def _publish(df: DataFrame, output: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{output}/{BATCH_COLUMN}={batch_id}")
+
+
+def published(spark: SparkSession, output: str) -> DataFrame:
+    """The result that the last batch published at ``output``."""
+    every = spark.read.parquet(output)
+    last = every.agg(F.max(BATCH_COLUMN)).first()[0]
+    return every.where(F.col(BATCH_COLUMN) == last).drop(BATCH_COLUMN)
+
+
 def monthly_issues_by_location_stream(spark: SparkSession, source: str, output: str,
                                       checkpoint: str,
                                       max_files_per_trigger: int | None = None) -> None:
@@ -49,43 +62,29 @@ def monthly_issues_by_location_stream(spark: SparkSession, source: str, output:
                   .agg(F.sum("qty").alias("qty"), F.count(F.lit(1)).alias("filas")))
 
     def publish(df: DataFrame, batch_id: int) -> None:
-        (df.select("mes", "ubicacion", F.col("qty").cast("double").alias("cantidad"), "filas")
-         .write.mode("overwrite").parquet(output))
+        _publish(df.select("mes", "ubicacion", F.col("qty").cast("double").alias("cantidad"),
+                           "filas"), output, batch_id)
 
     _run(aggregated, publish, checkpoint)
 
 
 def reorder_refresh_stream(spark: SparkSession, source: str, params: DataFrame,
-                           output: str, checkpoint: str, snapshot_label: str | None = None,
+                           output: str, checkpoint: str,
                            max_files_per_trigger: int | None = None) -> None:
-    """Per-line daily rate and reorder point of maintenance chemicals,
-    refreshed from the issue stream.
-
-    The state keeps, per (line, code, item), the consumption and the first
-    and last date; the one shared window is derived from all groups at
-    publication (groups with a NULL item count for the window only).
-    ``output/current`` always holds the latest figures, and a copy is kept
-    under ``output/corte=<label>``: by default the month (``yyyy-MM``) of the
-    latest issue date seen, so each month ends with its own published
-    snapshot; pass ``snapshot_label`` to name it yourself."""
+    """Per-line daily rate and reorder point of maintenance chemicals as of
+    every month end, refreshed from the issue stream.
+
+    The state keeps, per month, line, code and item, the consumption and the
+    first and last date. A late row so updates its own month and all later
+    ones."""
     # The parameters are read once per run, not once per micro-batch.
     ensure_checkpoint_dir(spark)
     params = params.select("codigo", "lead_time_dias", "factor_riesgo").checkpoint(eager=True)
     lines = issue_movements(_issue_stream(spark, source, max_files_per_trigger))
-    dated_lines = lines.where(F.col("codigo").isNotNull() & F.col("fecha").isNotNull()
-                              & F.col("linea").isNotNull())
-    aggregated = dated_lines.groupBy("linea", "codigo", "item").agg(
-        F.sum("qty").alias("consumo_exacto"), F.min("fecha").alias("_first"),
-        F.max("fecha").alias("_last"))
 
     def publish(df: DataFrame, batch_id: int) -> None:
-        bounds = df.agg(F.min("_first").alias("a"), F.max("_last").alias("b")).first()
-        if bounds["a"] is None:
-            return
-        days = (bounds["b"] - bounds["a"]).days + 1
-        points = reorder_points(df.where(F.col("item").isNotNull()), params, days)
-        points.write.mode("overwrite").parquet(f"{output}/current")
-        label = snapshot_label or bounds["b"].strftime("%Y-%m")
-        points.write.mode("overwrite").parquet(f"{output}/corte={label}")
+        df.persist()
+        _publish(reorder_history(df, params), output, batch_id)
+        df.unpersist()
 
-    _run(aggregated, publish, checkpoint)
+    _run(monthly_line_consumption(lines), publish, checkpoint)

@@ -1,16 +1,16 @@
 """Incremental import: workbooks are imported as their rows land, each file
 exactly once, across stops and restarts.
 
-The landing folder holds raw sheet rows (``path, row_no, arrived, cells``)
-as Parquet files; every workbook's rows arrive together in one file. The
+The landing folder holds raw sheet rows (``path, row_no, arrived, cells``) as
+Parquet files; a workbook's rows may be spread over several of them. The
 stream's file log (in the checkpoint) remembers which landing files were
 consumed. Each micro-batch then
 
-1. drops workbooks whose path an earlier batch already imported,
-2. stages and keys the rest, continuing above the largest key written by
-   earlier batches (or the base ledger's),
-3. overwrites its own ``lote=<batch id>`` folders of the ledger, the file
-   status log and the batch log.
+1. stores its raw rows, and takes those of its workbooks that came earlier,
+   so that a workbook's header is known whichever part brought it,
+2. stages them and leaves out the rows ``(path, row_no)`` already imported,
+3. keys the rest above the largest key written by earlier batches (or the base
+   ledger's) and overwrites its own ``lote=<batch id>`` folders.
 
 Because a batch only ever replaces its own folders, a batch replayed after
 a crash writes nothing twice.
@@ -29,39 +29,44 @@ from stockflow.sources import sheets
 BATCH_COLUMN = "lote"
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+_ROW_KEYS = "path string, row_no int, id long"
+
+
+def _earlier(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """What earlier batches wrote below ``path``; no rows before the first."""
+    schema = f"{schema}, {BATCH_COLUMN} long"
     try:
-        df = spark.read.parquet(path)
+        spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return None
-    return df.where(F.col(BATCH_COLUMN) < batch_id)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).where(F.col(BATCH_COLUMN) < batch_id)
 
 
 def import_batch(spark: SparkSession, rows: DataFrame, batch_id: int, kind: LedgerKind,
                  ledger_path: str, base_max_id: int) -> None:
     """Import one micro-batch of landed sheet rows into ``ledger_path``."""
-    status_path, log_path = f"{ledger_path}/_status", f"{ledger_path}/_batches"
+    def own(name: str) -> str:
+        return f"{ledger_path}/{name}/{BATCH_COLUMN}={batch_id}"
+
     rows = rows.where(F.col("path").startswith(kind.landing_prefix))
-    earlier_status = _earlier(spark, status_path, batch_id)
-    if earlier_status is not None:
-        rows = rows.join(earlier_status.select("path").distinct(), "path", "left_anti")
-    earlier_log = _earlier(spark, log_path, batch_id)
-    start = base_max_id
-    if earlier_log is not None:
-        start = max(start, int(earlier_log.agg(F.max("max_id")).first()[0] or 0))
-    rows = rows.persist()
-    staged = sheets.stage_exports(rows, kind).persist()
-    keyed = assign_row_ids(staged, start)
+    rows.write.mode("overwrite").parquet(own("_raw"))
+    rows = spark.read.schema(rows.schema).parquet(own("_raw"))
+    raw = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
+    before = _earlier(spark, f"{ledger_path}/_raw", raw, batch_id).drop(BATCH_COLUMN)
+    done = _earlier(spark, f"{ledger_path}/_rows", _ROW_KEYS, batch_id)
+    whole = rows.unionByName(before.join(rows.select("path").distinct(), "path", "left_semi"))
+
+    staged = sheets.stage_exports(whole, kind).persist()
+    new = staged.join(done.select("path", "row_no"), ["path", "row_no"], "left_anti")
+    start = max(base_max_id, done.agg(F.max("id")).first()[0] or 0)
+    keyed = assign_row_ids(new, start).persist()
     (keyed.select(*kind.columns).withColumn("anio", movement_year(kind))
      .write.mode("overwrite").partitionBy("anio")
      .parquet(f"{ledger_path}/{BATCH_COLUMN}={batch_id}"))
-    (sheets.file_status(rows, staged)
-     .write.mode("overwrite").parquet(f"{status_path}/{BATCH_COLUMN}={batch_id}"))
-    top = keyed.agg(F.max("id").alias("m")).first()["m"]
-    (spark.createDataFrame([(int(top or start),)], "max_id long")
-     .write.mode("overwrite").parquet(f"{log_path}/{BATCH_COLUMN}={batch_id}"))
+    sheets.file_status(whole, staged).write.mode("overwrite").parquet(own("_status"))
+    keyed.select("path", "row_no", "id").write.mode("overwrite").parquet(own("_rows"))
+    keyed.unpersist()
     staged.unpersist()
-    rows.unpersist()
 
 
 def incremental_import(spark: SparkSession, landing: str, ledger_path: str,
@@ -86,9 +91,13 @@ def incremental_import(spark: SparkSession, landing: str, ledger_path: str,
 
 def imported_rows(spark: SparkSession, ledger_path: str, kind: LedgerKind) -> DataFrame:
     """All rows the incremental import has written so far."""
-    return spark.read.parquet(ledger_path).select(*kind.columns)
+    return spark.read.schema(kind.text_schema()).parquet(
+        ledger_path).select(*kind.columns)
 
 
 def imported_status(spark: SparkSession, ledger_path: str) -> DataFrame:
-    """One status row per imported (or failed) workbook."""
-    return spark.read.parquet(f"{ledger_path}/_status").drop(BATCH_COLUMN)
+    """The latest status of each workbook, imported or failed."""
+    status = spark.read.parquet(f"{ledger_path}/_status")
+    columns = [c for c in status.columns if c != BATCH_COLUMN]
+    latest = F.max_by(F.struct(*columns), BATCH_COLUMN).alias("s")
+    return status.groupBy("path").agg(latest).select("s.*")

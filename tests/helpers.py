@@ -48,21 +48,23 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
     return v
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    # Sorted by nine digits, as the last ones may differ.
+    return tuple((x is None, str(type(x)), 0 if x is None else
+                  float(f"{x:.9g}") if isinstance(x, float) else x) for x in row)
 
 
 def normalise(rows) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
-def assert_same_rows(spark_df, data_dir: str, sql: str, rel_tol: float = 1e-9):
+def assert_same_rows(spark_df, data_dir: str, sql: str, rel_tol: float = 1e-12):
     cols, expected = duck_rows(data_dir, sql)
     assert spark_df.columns == cols, (spark_df.columns, cols)
     got = normalise(spark_df.collect())
@@ -71,6 +73,6 @@ def assert_same_rows(spark_df, data_dir: str, sql: str, rel_tol: float = 1e-9):
     for g, e in zip(got, exp):
         for a, b in zip(g, e):
             if isinstance(a, float) and isinstance(b, float):
-                assert math.isclose(a, b, rel_tol=rel_tol, abs_tol=1e-6), (g, e)
+                assert math.isclose(a, b, rel_tol=rel_tol, abs_tol=1e-12), (g, e)
             else:
                 assert a == b, (g, e)

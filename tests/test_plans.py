@@ -27,11 +27,30 @@ def test_analysis_scope_is_pushed(spark, sf001):
 
 
 def test_maintenance_lookups_are_broadcast(spark, sf001):
-    plan = _plan(maintenance.unplanned_work_orders(spark, sf001))
+    jobs = maintenance.unplanned_work_orders(spark, sf001)
+    jobs.collect()
+    # Spark settles on broadcasts once it has measured the lookups.
+    plan = _plan(jobs).partition("== Initial Plan ==")[0]
     assert plan.count("BroadcastHashJoin") >= 2
     assert "SortMergeJoin" not in plan
 
 
+@pytest.mark.parametrize("job", [browse.list_ledger, browse.sort_columns])
+def test_ledger_is_not_sorted_in_one_task(spark, sf001, job):
+    for line in _plan(job(spark, sf001)).split("\n"):
+        assert "SinglePartition" not in line or "cantidad" not in line
+
+
+@pytest.mark.parametrize("job", [planning.supply_matrix, planning.pareto_curve,
+                                 consumption.annual_demand_report])
+def test_demand_reads_the_ledger_once(spark, sf001, job, monkeypatch):
+    readings = []
+    scan = C.dated
+    monkeypatch.setattr(C, "dated", lambda rows: readings.append(1) or scan(rows))
+    job(spark, sf001)
+    assert len(readings) == 1
+
+
 @pytest.mark.parametrize("job", [
     dashboards.unified_kpis, browse.report_labels, planning.supply_matrix,
     planning.monthly_value_balance, maintenance.unplanned_counts_by_line_system,

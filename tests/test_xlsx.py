@@ -1,81 +1,66 @@
-"""Workbook writer and reader: exact round trips, date cells and reports."""
+"""Workbooks built by hand for the test, good ones among broken ones."""
 
 from __future__ import annotations
 
+import datetime
+import io
 import os
-
-from pyspark.sql import functions as F
-
-from stockflow.sources import sheets, xlsx
-from stockflow.sources.reports import export_report
-
-
-def _trimmed(cells):
-    c = list(cells or [])
-    while c and c[-1] is None:
-        c.pop()
-    return c
-
-
-def test_sheet_rows_round_trip(spark, sf001, scratch):
-    rows = sheets.read_sheet_rows(spark, sf001).where(F.col("path").startswith("landing/ingresos/"))
-    written = xlsx.write_sheet_rows(rows, scratch).collect()
-    assert len(written) == rows.select("path").distinct().count()
-    back = xlsx.read_workbooks(spark, os.path.join(scratch, "landing"), root=scratch)
-    original = {(r.path, r.row_no): _trimmed(r.cells) for r in rows.collect()}
-    got = {(r.path, r.row_no): _trimmed(r.cells) for r in back.collect()}
-    assert {k: v for k, v in original.items() if v} == {k: v for k, v in got.items() if v}
-
-
-def test_odd_text_survives(spark, scratch):
-    # Invented cells with markup characters, accents, symbols and gaps.
-    cells = [["a<b & c>", None, "Ñandú ½\" ≥ 5"], [], [None, "  padded  ", "x\ny"]]
-    rows = spark.createDataFrame([("book/x.xlsx", i + 1, None, c) for i, c in enumerate(cells)],
-                                 "path string, row_no int, arrived timestamp, cells array<string>")
-    xlsx.write_sheet_rows(rows, scratch).collect()
-    back = {r.row_no: _trimmed(r.cells) for r in
-            xlsx.read_workbooks(spark, os.path.join(scratch, "book"), root=scratch).collect()}
-    assert back[1] == cells[0] and back[3] == cells[2]
-
-
-def test_date_cells_read_as_iso_text(spark, scratch):
-    import zipfile
-    # A hand-built workbook whose B1 cell holds a date serial with a date style.
-    path = os.path.join(scratch, "dates", "d.xlsx")
-    os.makedirs(os.path.dirname(path))
-    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
-    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-    pkg = "http://schemas.openxmlformats.org/package/2006/relationships"
-    with zipfile.ZipFile(path, "w") as zf:
-        zf.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets>'
-                                       '<sheet name="S" sheetId="1" r:id="rId1"/></sheets></workbook>')
-        zf.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{pkg}"><Relationship '
-                    'Id="rId1" Type="x" Target="worksheets/sheet1.xml"/></Relationships>')
-        zf.writestr("xl/styles.xml", f'<styleSheet xmlns="{main}"><cellXfs count="2">'
-                    '<xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>')
-        zf.writestr("xl/sharedStrings.xml", f'<sst xmlns="{main}"><si><t>Fecha</t></si></sst>')
-        zf.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{main}"><sheetData>'
-                    '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" s="1"><v>46086</v></c>'
-                    '<c r="D1"><v>2.5</v></c></row></sheetData></worksheet>')
-    (row,) = xlsx.read_workbooks(spark, os.path.join(scratch, "dates")).collect()
-    assert row.cells == ["Fecha", "2026-03-05 00:00:00", None, "2.5"]
-
-
-def test_xlsx_report_per_group(spark, scratch):
-    df = spark.createDataFrame([("L1", "a", 1.5), ("L1", "b", 2.0), ("L2", "c", None)],
-                               "linea string, item string, q double")
-    out = export_report(df, os.path.join(scratch, "report"), fmt="xlsx", partition_by=["linea"])
-    files = {r.grupo: r.filas for r in out.collect()}
-    assert files == {"L1": 2, "L2": 1}
-    back = xlsx.read_workbooks(spark, os.path.join(scratch, "report"))
-    l1 = sorted((r.row_no, r.cells) for r in back.collect() if r.path.endswith("L1.xlsx"))
-    assert l1[0][1] == ["linea", "item", "q"] and l1[1][1] == ["L1", "a", "1.5"]
-
-
-def test_large_group_is_split_into_parts(spark, scratch):
-    df = spark.range(0, 50).select(F.lit("L1").alias("linea"), F.col("id").cast("string").alias("v"))
-    out = xlsx.write_workbooks(df, os.path.join(scratch, "big"), "linea", max_rows=20).collect()
-    assert len(out) > 1 and sum(r.filas for r in out) == 50
-    assert all(r.filas <= 40 for r in out)
-    back = xlsx.read_workbooks(spark, os.path.join(scratch, "big"))
-    assert back.where(F.col("row_no") > 1).count() == 50
+import zipfile
+
+from stockflow.sources.xlsx import parse_workbooks, read_workbooks
+
+MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
+
+
+def workbook(rows: str) -> bytes:
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as book:
+        book.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>'
+                      '<sheet name="B" sheetId="2" r:id="r2"/><sheet name="A" sheetId="1" r:id="r1"/>'
+                      '</sheets></workbook>')
+        book.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{PACKAGE}">'
+                      '<Relationship Id="r1" Target="worksheets/notes.xml"/>'
+                      '<Relationship Id="r2" Target="/xl/worksheets/data.xml"/></Relationships>')
+        book.writestr("xl/styles.xml", f'<styleSheet xmlns="{MAIN}"><numFmts>'
+                      '<numFmt numFmtId="170" formatCode="dd/mm/yyyy"/>'
+                      '<numFmt numFmtId="171" formatCode="0.00&quot; days&quot;"/></numFmts>'
+                      '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="170"/>'
+                      '<xf numFmtId="171"/></cellXfs></styleSheet>')
+        book.writestr("xl/sharedStrings.xml", f'<sst xmlns="{MAIN}"><si><t>Fecha</t></si>'
+                      '<si><r><t xml:space="preserve">a </t></r><r><t>&lt;b</t></r></si></sst>')
+        book.writestr("xl/worksheets/notes.xml", f'<worksheet xmlns="{MAIN}"/>')
+        book.writestr("xl/worksheets/data.xml", f'<worksheet xmlns="{MAIN}"><sheetData>{rows}'
+                      '</sheetData></worksheet>')
+    return out.getvalue()
+
+
+GOOD = workbook(
+    '<row r="2"><c r="A2" t="s"><v>0</v></c><c r="B2" s="1"><v>46086</v></c><c r="D2"><v>2.50</v></c>'
+    '<c r="E2"/></row><row r="4"><c r="A4"/></row>'
+    '<row><c t="s"><v>1</v></c><c s="2"><v>46086.5</v></c><c s="3"><v>3.0</v></c>'
+    '<c t="inlineStr"><is><t> x </t></is></c></row>')
+EXPECTED = [(2, ["Fecha", "2026-03-05 00:00:00", None, "2.5"]),
+            (5, ["a <b", "2026-03-05 12:00:00", "3", " x "])]
+
+
+def test_broken_files_stop_no_other(spark):
+    at = datetime.datetime(2026, 1, 1)
+    files = [("a", at, GOOD), ("b", at, GOOD[:200]), ("c", at, b""), ("d", at, b"<html></html>"),
+             ("e", at, GOOD), ("f", at, workbook(""))]
+    table = spark.createDataFrame(files, "path string, arrived timestamp, content binary")
+    got = parse_workbooks(table.coalesce(1)).collect()
+    for path in "ae":
+        assert [(r.row_no, r.cells) for r in got if r.path == path] == EXPECTED
+    failed = [r for r in got if r.estado == "error"]
+    assert [(r.path, r.row_no, r.cells) for r in failed] == [(p, 0, None) for p in "bcd"]
+    assert all(r.mensaje for r in failed) and len(got) == 7
+
+
+def test_files_in_a_folder(spark, scratch):
+    os.makedirs(os.path.join(scratch, "in"))
+    with open(os.path.join(scratch, "in", "one.xlsx"), "wb") as file:
+        file.write(GOOD)
+    got = read_workbooks(spark, os.path.join(scratch, "in"), root=scratch).collect()
+    assert [(r.path, r.row_no, r.cells) for r in got] == [("in/one.xlsx", *x) for x in EXPECTED]
