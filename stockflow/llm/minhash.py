@@ -24,12 +24,12 @@ _BLOCK = 2_000_000  # bytes of text turned into word codes at a time
 _FACTORS = mix(np.arange(1000, 1000 + PERMUTATIONS, dtype=np.uint64)) | np.uint64(1)
 
 
-def text_blocks(texts: pa.Array) -> Iterator[pa.Array]:
+def text_blocks(texts: pa.Array, size: int = _BLOCK) -> Iterator[pa.Array]:
     """The texts in runs of a few MB, so that scratch arrays stay small."""
     starts = text_bytes(texts)[1]
     at = 0
     while at < len(texts):
-        end = max(at + 1, int(np.searchsorted(starts, starts[at] + _BLOCK, "right")) - 1)
+        end = max(at + 1, int(np.searchsorted(starts, starts[at] + size, "right")) - 1)
         yield texts.slice(at, end - at)
         at = end
 

@@ -23,6 +23,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 1
 ID_BYTES = 4
 _KNOWN_PIECES = 700_000
+_BLOCK = 8_000_000   # bytes of text encoded at a time
 # How byte-level BPE tokenizers split a text before merging.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
          r"|\s+(?!\S)|\s+")
@@ -116,7 +117,7 @@ def _tokenized(path: str) -> Callable:
         encoder, part, before = _encoder(path), TaskContext.get().partitionId(), 0
         for batch in batches:
             done = 0
-            for block in text_blocks(batch.column(1)):
+            for block in text_blocks(batch.column(1), _BLOCK):
                 tokens = encoder.encode(block)
                 sizes = pc.binary_length(tokens).to_numpy().astype(np.int64) // ID_BYTES
                 ends = np.cumsum(sizes)
