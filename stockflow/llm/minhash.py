@@ -92,12 +92,16 @@ def _alike(similarity: int) -> Callable:
     return compare
 
 
-def _confirmed(similarity: int) -> Callable:
+def _confirmed(width: int, similarity: int) -> Callable:
     """Links members whose full sets of shingles are similar enough."""
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in each_cell(batches):
-            sets = [np.frombuffer(x, np.uint64) for x in cell["shingles"].to_pylist()]
-            sizes = np.array([len(x) for x in sets])
+            every = list(shingle_sets(pa.concat_arrays(cell["text"].chunks), width))
+            sizes = np.array([len(x) for x in every])
+            ids = cell["id"].to_numpy()[sizes > 0]
+            sets, sizes = [x for x in every if len(x)], sizes[sizes > 0]
+            if not sets:
+                continue
             starts = np.cumsum(sizes) - sizes
             known, places = np.unique(np.concatenate(sets), return_inverse=True)
             marked = np.zeros(len(known), np.int64)
@@ -110,7 +114,7 @@ def _confirmed(similarity: int) -> Callable:
                 marked[own] = 0
                 return 100 * common >= similarity * (sizes + sizes[i] - common)
 
-            yield link_batch(cell["id"].to_numpy(), roots(len(sets), near))
+            yield link_batch(ids, roots(len(sets), near))
     return compare
 
 
@@ -149,16 +153,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = connected_components(alike)
     groups = groups.union(groups.select("component", "component").distinct())
 
-    as_set = F.arrow_udf(
-        lambda texts: pa.array([x.tobytes() for x in shingle_sets(texts, width)], pa.binary()),
-        "binary")
     texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias("text"))
-    sets = stored(
-        texts.join(groups, "node").select(F.col("component").alias("key"), F.col("node").alias("id"),
-                                          as_set("text").alias("shingles")),
-        "near-duplicates").where(F.length("shingles") > 0)
-    links = (gathered(deal_cells(sets, F.length("shingles")))
-             .mapInArrow(_confirmed(similarity), "a long, b long"))
+    grouped = stored(texts.join(groups, "node").select(
+        F.col("component").alias("key"), F.col("node").alias("id"), "text"), "near-duplicates")
+    # A set takes up to about twice the bytes of its text.
+    dealt = deal_cells(grouped.where("text is not null"), 2 * F.octet_length("text"))
+    links = gathered(dealt).mapInArrow(_confirmed(width, similarity), "a long, b long")
     linked = connected_components(links)
 
     of_first = firsts.join(linked, F.col("first") == F.col("node"), "left").select(

@@ -122,12 +122,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), id_col: s
     """
     spark = docs.sparkSession
     added = ["shard", "slot", "first_word", "n_words"]
-    rows = (docs.drop(*[c for c in added if c not in (id_col, text_col, source_col)])
-            .withColumn("_size", word_count(F.col(text_col))))
-    if not texts:
-        rows = rows.select(id_col, source_col, "_size")
-    rows = stored(rows, "mixing")
-    totals = (rows.groupBy(F.col(source_col).alias("source"))
+    whole = (docs.drop(*[c for c in added if c not in (id_col, text_col, source_col)])
+             .withColumns({"_size": word_count(F.col(text_col)),
+                           "_row": F.monotonically_increasing_id()}))
+    whole = stored(whole if texts else whole.select(id_col, source_col, "_size", "_row"), "mixing")
+    rows = whole.select("_row", "_size", F.col(id_col).alias("_id"), F.col(source_col).alias("_from"))
+    totals = (rows.groupBy(F.col("_from").alias("source"))
               .agg(F.sum("_size").alias("size"), F.count(F.lit(1)).alias("n"))).collect()
     # Strings of Python compare by code point.
     totals.sort(key=lambda r: (r.source is None, r.source or ""))
@@ -156,41 +156,48 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), id_col: s
         F.sequence(F.lit(0).cast("long"), F.col("n") - 1), slot)).alias("_slot"))
 
     buckets = 1 + max((r.n for r in totals), default=0) // _BUCKET_ROWS
-    bucket = F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(buckets))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "_id"), F.lit(buckets))
     rows = rows.withColumn("_bucket", bucket)
-    sums = rows.groupBy(F.col(source_col).alias("_source"), F.col("_bucket").alias("_of")).agg(
+    sums = rows.groupBy(F.col("_from").alias("_source"), F.col("_bucket").alias("_of")).agg(
         F.sum("_size").alias("_sum"))
     # One row for each bucket of a source.
     earlier = Window.partitionBy("_source").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.select("_source", "_of", F.coalesce(F.sum("_sum").over(earlier), F.lit(0))
                        .alias("_before"))
-    order = [id_col, "_size"] + ([F.xxhash64(text_col)] if texts else [])
-    within = Window.partitionBy(source_col, "_bucket").orderBy(*order).rowsBetween(
+    within = Window.partitionBy("_from", "_bucket").orderBy("_id", "_size", "_row").rowsBetween(
         Window.unboundedPreceding, -1)
     placed = (rows.withColumn("_start", F.coalesce(F.sum("_size").over(within), F.lit(0)))
               .join(sums,
-                    F.col(source_col).eqNullSafe(F.col("_source"))
+                    F.col("_from").eqNullSafe(F.col("_source"))
                     & (F.col("_bucket") == F.col("_of")))
               .withColumn("_start", F.col("_start") + F.col("_before"))
               .where("_size > 0").drop("_source", "_of", "_before", "_bucket"))
-    if texts:
-        placed = placed.withColumn("_words", F.regexp_extract_all(text_col, F.lit(_PIECE), F.lit(0))
-                                   ).drop(text_col)
 
     def piece(block: Column) -> Column:
         start = F.greatest(block * BLOCK_WORDS, F.col("_start")) - F.col("_start")
         end = F.least((block + 1) * BLOCK_WORDS - F.col("_start"), F.col("_size"))
-        fields = [block.alias("block"), start.alias("first_word"), (end - start).alias("n_words")]
-        if texts:
-            fields.append(F.array_join(F.slice("_words", (start + 1).cast("int"),
-                                               (end - start).cast("int")), "").alias("text"))
-        return F.struct(*fields)
+        return F.struct(block.alias("block"), start.alias("first_word"),
+                        (end - start).alias("n_words"))
 
     covers = F.sequence(F.floor(F.col("_start") / BLOCK_WORDS),
                         F.floor((F.col("_start") + F.col("_size") - 1) / BLOCK_WORDS))
-    pieces = placed.withColumn("_piece", F.explode(F.transform(covers, piece)))
-    mixed = pieces.join(drawn, F.col(source_col).eqNullSafe(F.col("_source"))
+    pieces = placed.select("_row", "_from", F.explode(F.transform(covers, piece)).alias("_piece"))
+    # Both sides grow with the corpus, which Spark can't tell of the slots.
+    taken = pieces.join(drawn.hint("merge"), F.col("_from").eqNullSafe(F.col("_source"))
                         & (F.col("_piece.block") == F.col("_slot.block")))
-    kept = [F.col("_piece.text").alias(c) if c == text_col else F.col(c)
+    uses = F.struct("shard", "_slot.slot", "_piece.first_word", "_piece.n_words")
+    # A document has at most three uses of each of its blocks, so its text moves
+    # once and is cut where it arrives.
+    taken = taken.groupBy("_row").agg(F.collect_list(uses).alias("_uses"))
+    mixed = whole.join(taken, "_row")
+    if texts:
+        mixed = mixed.withColumn("_words", F.regexp_extract_all(text_col, F.lit(_PIECE), F.lit(0)))
+
+        def cut(use: Column) -> Column:
+            words = F.slice("_words", (use["first_word"] + 1).cast("int"), use["n_words"].cast("int"))
+            return use.withField("text", F.array_join(words, ""))
+        mixed = mixed.withColumn("_uses", F.transform("_uses", cut)).drop(text_col, "_words")
+    mixed = mixed.withColumn("_use", F.explode("_uses"))
+    kept = [F.col("_use.text").alias(c) if c == text_col else F.col(c)
             for c in docs.columns if c not in added and (texts or c in (id_col, source_col))]
-    return mixed.select(*kept, "shard", "_slot.slot", "_piece.first_word", "_piece.n_words"), report
+    return mixed.select(*kept, *[f"_use.{c}" for c in added]), report

@@ -22,7 +22,7 @@ from stockflow.llm.storage import stored
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 1
 ID_BYTES = 4
-_KNOWN_PIECES = 700_000
+_KNOWN_PIECES = 300_000
 _BLOCK = 8_000_000   # bytes of text encoded at a time
 # How byte-level BPE tokenizers split a text before merging.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
