@@ -191,12 +191,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), id_col: s
     taken = taken.groupBy("_row").agg(F.collect_list(uses).alias("_uses"))
     mixed = whole.join(taken, "_row")
     if texts:
-        mixed = mixed.withColumn("_words", F.regexp_extract_all(text_col, F.lit(_PIECE), F.lit(0)))
-
-        def cut(use: Column) -> Column:
-            words = F.slice("_words", (use["first_word"] + 1).cast("int"), use["n_words"].cast("int"))
-            return use.withField("text", F.array_join(words, ""))
-        mixed = mixed.withColumn("_uses", F.transform("_uses", cut)).drop(text_col, "_words")
+        def cut(use: Column, words: Column) -> Column:
+            own = F.slice(words, (use["first_word"] + 1).cast("int"), use["n_words"].cast("int"))
+            return use.withField("text", F.array_join(own, ""))
+
+        # The outer transform has one element: it splits a text once for all uses.
+        split = F.array(F.regexp_extract_all(text_col, F.lit(_PIECE), F.lit(0)))
+        mixed = mixed.withColumn("_uses", F.transform(
+            split, lambda words: F.transform("_uses", lambda use: cut(use, words)))[0]).drop(text_col)
     mixed = mixed.withColumn("_use", F.explode("_uses"))
     kept = [F.col("_use.text").alias(c) if c == text_col else F.col(c)
             for c in docs.columns if c not in added and (texts or c in (id_col, source_col))]
