@@ -10,11 +10,14 @@ dimension.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.parsing import month_label
 
+HOUR = 3_600_000_000  # microseconds
+
+
 def asset_places(assets: DataFrame, base: DataFrame, structures: DataFrame,
                  subsystems: DataFrame, systems: DataFrame,
                  locations: DataFrame) -> DataFrame:
@@ -76,3 +79,42 @@ def unplanned_counts(enriched: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("incidentes"),
                  F.count(F.when(F.col("closed_at").isNull(), 1)).alias("abiertas"),
                  F.coalesce(F.sum("downtime_minutes"), F.lit(0)).cast("long").alias("minutos_parada")))
+
+
+def asset_availability(unplanned: DataFrame, assets: DataFrame) -> DataFrame:
+    """Yearly availability of each asset that had unplanned stops.
+
+    A stop lasts from its report to its closing; open jobs are none. Time that
+    several stops of an asset cover counts once, and a stop across New Year
+    counts in each year with its part there. ``cumple`` tells whether the asset
+    was available for at least 99.5 % of the year.
+    """
+    def new_year(year):
+        return F.unix_micros(F.make_date(year, F.lit(1), F.lit(1)).cast("timestamp"))
+
+    start, end = (F.unix_micros(F.col(c).cast("timestamp")) for c in ("reported_at", "closed_at"))
+    years = F.sequence(F.year("reported_at"), F.year("closed_at"))
+    year = F.col("anio")
+    stops = (unplanned.where("closed_at > reported_at and fk_asset is not null")
+             .select(F.col("fk_asset").alias("asset_id"), start.alias("start"), end.alias("end"),
+                     F.explode(years).alias("anio"))
+             .withColumns({"start": F.greatest("start", new_year(year)),
+                           "end": F.least("end", new_year(year + 1))})
+             .where("end > start"))
+    # Stops that start together are combined before they are sent on.
+    stops = stops.groupBy("asset_id", "anio", "start").agg(
+        F.max("end").alias("end"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("asset_id", "anio").orderBy("start").rowsBetween(
+        Window.unboundedPreceding, -1)
+    # greatest() passes over the NULL of the first stop.
+    fresh = F.col("end") - F.greatest("start", F.max("end").over(earlier))
+    yearly = (stops.withColumn("stopped", F.greatest(fresh, F.lit(0)))
+              .groupBy("asset_id", "anio")
+              .agg(F.sum("n").alias("paradas"), F.sum("stopped").alias("stopped")))
+    length = F.datediff(F.make_date(year + 1, F.lit(1), F.lit(1)),
+                        F.make_date(year, F.lit(1), F.lit(1))) * F.lit(24 * HOUR)
+    codes = assets.groupBy(F.col("id").alias("asset_id")).agg(F.min("code").alias("code"))
+    return yearly.join(codes, "asset_id").select(
+        "asset_id", "code", "anio", "paradas", (F.col("stopped") / HOUR).alias("horas_parada"),
+        (100 * (1 - F.col("stopped") / length)).alias("disponibilidad"),
+        (200 * F.col("stopped") <= length).alias("cumple"))

@@ -72,6 +72,25 @@ def with_running_total(df: DataFrame, order: list[Column], value: str,
     return out.drop("_mid", "_bucket", "_row", "_n_before", "_s_before")
 
 
+def with_group_running_total(df: DataFrame, group: str, order: list[Column], value: str,
+                             name: str, buckets: int | None = None) -> DataFrame:
+    """Add the running sum of ``value`` within each ``group`` (inclusive).
+
+    ``order`` must start with the group. A large group spreads over several
+    buckets, each of which starts from the sum of the group's earlier ones.
+    """
+    tagged = _ranged(df, order, buckets)
+    before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (tagged.groupBy(group, "_bucket").agg(F.sum(value).alias("_s"))
+               .select(group, "_bucket", F.coalesce(F.sum("_s").over(before), F.lit(0))
+                       .alias("_s_before")))
+    within = Window.partitionBy(group, "_bucket").orderBy("_row").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    out = tagged.join(offsets, [group, "_bucket"])
+    out = out.withColumn(name, F.col("_s_before") + F.sum(value).over(within))
+    return out.select(*df.columns, name)
+
+
 def scalar(df: DataFrame, column: str):
     """The single value of a one-row aggregate (None when there is no row)."""
     row = df.select(column).first()

@@ -24,3 +24,9 @@ def unplanned_work_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def unplanned_counts_by_line_system(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs, open jobs and downtime per line, system and report month."""
     return M.unplanned_counts(M.enrich_unplanned(*_tables(spark, data_dir)))
+
+
+def asset_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly availability of each asset, against the 99.5 % that is demanded."""
+    return M.asset_availability(read_table(spark, data_dir, "unplanned"),
+                                read_table(spark, data_dir, "assets"))
