@@ -7,12 +7,15 @@ report is part of the job, saves) one analysis.
 
 from __future__ import annotations
 
+from functools import reduce
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.parsing import strict_date
 from stockflow.operators import consumption as C
-from stockflow.session import run_folder
+from stockflow.session import ensure_checkpoint_dir, run_folder
 from stockflow.sources.reports import export_report
 from stockflow.sources.tables import ledger
 
@@ -96,3 +99,33 @@ def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     salidas = ledger(spark, data_dir, "salidas")
     rows = salidas.select("id", "codigo", strict_date("fecha_salida").alias("fecha"))
     return C.gap_quantiles(C.issue_gaps(rows))
+
+
+def publish_reports(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Save the four consumption reports below ``path`` and list them.
+
+    Returns each report's name, its rows, the total of its main column and
+    where it lies. Every run writes to a folder of its own there and leaves
+    earlier ones as they are, so readers never find half a report.
+    """
+    ensure_checkpoint_dir(spark)
+    # The scope is a small part of the ledger, which is then read only once.
+    movements = scoped_issues(spark, data_dir).checkpoint()
+    demand = C.annual_demand(movements).drop("consumo_exacto")
+    reports = [
+        ("rotacion_quimicos_mantenimiento", C.item_rotation(movements), "cantidad_total"),
+        ("frecuencia_salidas", C.mtbo_by_item(movements), "total_veces_solicitado"),
+        ("frecuencia_por_linea", C.mtbo_by_line(movements), "total_salidas"),
+        ("proyeccion_demanda_anual", demand.orderBy(F.desc("necesidad_anual"), "codigo", "item"),
+         "consumo_periodo"),
+    ]
+    folder = path.rstrip("/") if path else run_folder(spark, "reports")
+    run = uuid4().hex
+    listed = []
+    for name, rows, column in reports:
+        target = f"{folder}/{run}/{name}"
+        listed.append(export_report(rows, target).agg(
+            F.lit(name).alias("reporte"), F.count(F.lit(1)).alias("filas"),
+            F.coalesce(F.sum(column).cast("double"), F.lit(0.0)).alias("total"),
+            F.lit(target).alias("ruta")))
+    return reduce(DataFrame.union, listed)
