@@ -3,7 +3,7 @@ counts over the whole ledger."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.parsing import (
@@ -17,21 +17,25 @@ from stockflow.operators.dashboard import with_blank_location
 from stockflow.schemas import LEDGERS
 
 
-def copy_groups(ledger: DataFrame, key: str = "id") -> DataFrame:
+def copy_groups(ledger: DataFrame, *kept: str | Column, key: str = "id") -> DataFrame:
     """Groups of rows equal in every column but ``key`` (NULL equals NULL):
-    the group's values, its row count and smallest key. Grouping is a
-    partial aggregate, so a heavily repeated row costs one combined record
-    per task."""
-    cols = [c for c in ledger.columns if c != key]
-    return ledger.groupBy(*cols).agg(F.count(F.lit(1)).alias("copias"),
-                                     F.min(key).alias("id_primero"))
+    the ``kept`` values, the row count and the smallest key.
+
+    Rows are told apart by a SHA-256 digest, so only the digest and the kept
+    values are shuffled. Grouping is a partial aggregate: a heavily repeated
+    row costs one combined record per task."""
+    # JSON leaves out NULL fields, which keeps them apart from empty texts.
+    row = F.to_json(F.struct(*[c for c in ledger.columns if c != key]))
+    return (ledger.groupBy(F.unhex(F.sha2(row, 256)).alias("_digest"), *kept)
+            .agg(F.count(F.lit(1)).alias("copias"), F.min(key).alias("id_primero"))
+            .drop("_digest"))
 
 
 def duplicate_import_audit(ledger: DataFrame) -> DataFrame:
     """Issue lines imported more than once, one row per group of copies."""
-    groups = copy_groups(ledger).where(F.col("copias") >= 2)
-    return groups.select("id_primero", "copias", "codigo_salida", "codigo", "item",
-                         "fecha_salida", "cantidad")
+    shown = ["codigo_salida", "codigo", "item", "fecha_salida", "cantidad"]
+    groups = copy_groups(ledger, *shown).where(F.col("copias") >= 2)
+    return groups.select("id_primero", "copias", *shown)
 
 
 def ledger_quality(ledger: DataFrame, kind: str) -> DataFrame:
@@ -41,19 +45,23 @@ def ledger_quality(ledger: DataFrame, kind: str) -> DataFrame:
     taken from the copy groups, weighted by their size: one aggregation
     pass serves both the value checks and the repeat count."""
     date_col = LEDGERS[kind].date_column
-    groups = copy_groups(ledger)
+    groups = copy_groups(
+        ledger, strict_date(date_col).isNull().alias("sin_fecha_estricta"),
+        day_first_date(date_col).isNull().alias("sin_fecha"),
+        read_decimal("cantidad").isNull().alias("cantidad_invalida"),
+        is_blank_code("codigo").alias("codigo_vacio"))
     n = F.col("copias")
 
-    def weighted(condition):
-        return F.coalesce(F.sum(F.when(condition, n).otherwise(0)), F.lit(0)).cast("long")
+    def weighted(flag: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col(flag), n).otherwise(0)), F.lit(0)).cast("long").alias(flag)
 
     return groups.agg(
         F.lit(kind).alias("ledger"),
         F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("filas"),
-        weighted(strict_date(date_col).isNull()).alias("sin_fecha_estricta"),
-        weighted(day_first_date(date_col).isNull()).alias("sin_fecha"),
-        weighted(read_decimal("cantidad").isNull()).alias("cantidad_invalida"),
-        weighted(is_blank_code("codigo")).alias("codigo_vacio"),
+        weighted("sin_fecha_estricta"),
+        weighted("sin_fecha"),
+        weighted("cantidad_invalida"),
+        weighted("codigo_vacio"),
         F.coalesce(F.sum(n - 1), F.lit(0)).cast("long").alias("copias"))
 
 
