@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes and returns documents (``doc_id, text, lang, source,
-n_chars``); the last returns pieces of token sequences.
+n_chars``). Source mixing returns parts of documents, and
+packing, the last, pieces of token sequences.
 """
 
 from __future__ import annotations
@@ -18,6 +19,11 @@ from stockflow.llm.storage import stored
 from stockflow.sources.tables import read_table
 
 
+SEQUENCE_TOKENS = 2048
+#: A sequence holds about this many words of English.
+MIXED_WORDS = SEQUENCE_TOKENS * 3 // 4
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts that are too short or repeat themselves too much."""
     return repetition_rules(docs).where("quality.kept").select(*docs.columns)
@@ -37,15 +43,16 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Draw blocks so that sources have their target shares of all words. A
-    row is a piece of a document, in the order of the output shards."""
-    mixture, _ = mix_sources(docs)
+    row is a part of a document, and says whether the document ends there."""
+    mixture, _ = mix_sources(docs, block_words=MIXED_WORDS)
     mixture = mixture.withColumn("n_chars", F.length("text").cast("long"))
-    return mixture.select(*docs.columns)
+    return mixture.select(*docs.columns, "ends")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize all texts and cut them into sequences of 2048 tokens."""
-    return pack_texts(docs)
+    """Tokenize all texts and cut them into
+    sequences of 2048 tokens."""
+    return pack_texts(docs, length=SEQUENCE_TOKENS, end_col="ends")
 
 
 STAGES = [

@@ -96,7 +96,8 @@ def permuted(index: Column, size: Column, salt: Column) -> Column:
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), id_col: str = "doc_id",
                 text_col: str = "text", source_col: str = "source", shards: int = 8,
-                seed: int = 0, texts: bool = True) -> tuple[DataFrame, DataFrame]:
+                seed: int = 0, texts: bool = True,
+                block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
     """Draw a mixture as large as the input in which sources have set shares.
 
     ``weights`` go to the sources by code point order, null last, and repeat.
@@ -104,11 +105,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), id_col: s
 
     * the mixture, a row per piece of a document: all columns of ``docs``,
       ``shard``, ``slot`` (the block's place there), ``first_word``,
-      ``n_words``, and the piece's own text if ``texts`` is set (else the
-      text column is left out);
+      ``n_words``, ``ends`` (no word of the document follows), and the piece's
+      own text if ``texts`` is set (else the text column is left out);
     * the sources: ``source``, ``source_size`` and ``target`` in words.
 
-    The words of a source lie end to end and are cut into blocks. Each output
+    The words of a source lie end to end and are cut into blocks of
+    ``block_words``, so no piece is longer than that. Each output
     shard draws how many blocks it takes of each source. The n-th block taken
     is found by a permutation of the source's blocks, a new one every time
     the source is used up, and a join on the index brings in its pieces.
@@ -121,7 +123,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), id_col: s
     equal mixtures.
     """
     spark = docs.sparkSession
-    added = ["shard", "slot", "first_word", "n_words"]
+    added = ["shard", "slot", "first_word", "n_words", "ends"]
     whole = (docs.drop(*[c for c in added if c not in (id_col, text_col, source_col)])
              .withColumns({"_size": word_count(F.col(text_col)),
                            "_row": F.monotonically_increasing_id()}))
@@ -136,7 +138,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), id_col: s
                                    for i, r in enumerate(totals)})
     report = small_table(spark, [(s, sizes[s], targets[s]) for s in sizes],
                          "source string, source_size long, target double")
-    blocks = {s: -(-n // BLOCK_WORDS) for s, n in sizes.items()}
+    blocks = {s: -(-n // block_words) for s, n in sizes.items()}
     wanted = {s: min(MOST_REPEATS * blocks[s], round(targets[s] * blocks[s] / sizes[s]))
               if sizes[s] else 0 for s in sizes}
     draws = draw_counts(wanted, shards, random.Random(seed))
@@ -174,18 +176,18 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), id_col: s
               .where("_size > 0").drop("_source", "_of", "_before", "_bucket"))
 
     def piece(block: Column) -> Column:
-        start = F.greatest(block * BLOCK_WORDS, F.col("_start")) - F.col("_start")
-        end = F.least((block + 1) * BLOCK_WORDS - F.col("_start"), F.col("_size"))
+        start = F.greatest(block * block_words, F.col("_start")) - F.col("_start")
+        end = F.least((block + 1) * block_words - F.col("_start"), F.col("_size"))
         return F.struct(block.alias("block"), start.alias("first_word"),
-                        (end - start).alias("n_words"))
+                        (end - start).alias("n_words"), (end == F.col("_size")).alias("ends"))
 
-    covers = F.sequence(F.floor(F.col("_start") / BLOCK_WORDS),
-                        F.floor((F.col("_start") + F.col("_size") - 1) / BLOCK_WORDS))
+    covers = F.sequence(F.floor(F.col("_start") / block_words),
+                        F.floor((F.col("_start") + F.col("_size") - 1) / block_words))
     pieces = placed.select("_row", "_from", F.explode(F.transform(covers, piece)).alias("_piece"))
     # Both sides grow with the corpus, which Spark can't tell of the slots.
     taken = pieces.join(drawn.hint("merge"), F.col("_from").eqNullSafe(F.col("_source"))
                         & (F.col("_piece.block") == F.col("_slot.block")))
-    uses = F.struct("shard", "_slot.slot", "_piece.first_word", "_piece.n_words")
+    uses = F.struct("shard", "_slot.slot", "_piece.first_word", "_piece.n_words", "_piece.ends")
     # A document has at most three uses of each of its blocks, so its text moves
     # once and is cut where it arrives.
     taken = taken.groupBy("_row").agg(F.collect_list(uses).alias("_uses"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -64,9 +64,12 @@ class WordEncoder:
             self.starts = np.append(self.starts, self.starts[-1] + np.cumsum([*map(len, ids)]))
         return np.fromiter(map(known.__getitem__, pieces), np.int64, len(pieces))
 
-    def encode(self, texts: pa.Array) -> pa.Array:
+    def encode(self, texts: pa.Array, ended: np.ndarray | None = None) -> pa.Array:
         """The ids of each text and then :data:`END_ID`, as little-endian 32-bit
-        numbers in a row."""
+        numbers in a row. Only texts that are ``ended`` (by default all) get
+        the end token."""
+        if ended is None:
+            ended = np.ones(len(texts), bool)
         if len(self.known) > _KNOWN_PIECES:
             self._forget()
         texts = pc.fill_null(texts, "").cast(pa.string())
@@ -79,12 +82,12 @@ class WordEncoder:
         firsts = pc.if_else(whole, texts, cut.flatten().take(pa.array(bounds[:-1])))
         place[bounds[:-1]] = self._places(firsts.to_pylist())
 
-        place = np.insert(place, bounds[1:], 0)
+        place = np.insert(place, bounds[1:][ended], 0)
         lengths = np.diff(self.starts)[place]
         stops = np.cumsum(lengths)
         shift = (self.starts[place] - stops + lengths).astype(np.int32)
         ids = self.ids[np.arange(stops[-1], dtype=np.int32) + np.repeat(shift, lengths)]
-        ends = stops[bounds[1:] + np.arange(len(texts))]
+        ends = stops[bounds[1:] + np.cumsum(ended) - 1]
         offsets = np.append(0, ends * ID_BYTES).astype(np.int32)
         return pa.Array.from_buffers(pa.binary(), len(texts), [
             None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<i4"))])
@@ -118,7 +121,8 @@ def _tokenized(path: str) -> Callable:
         for batch in batches:
             done = 0
             for block in text_blocks(batch.column(1), _BLOCK):
-                tokens = encoder.encode(block)
+                ended = batch.column(2).slice(done, len(block))
+                tokens = encoder.encode(block, ended.to_numpy(zero_copy_only=False))
                 sizes = pc.binary_length(tokens).to_numpy().astype(np.int64) // ID_BYTES
                 ends = np.cumsum(sizes)
                 yield pa.RecordBatch.from_pydict({
@@ -131,7 +135,8 @@ def _tokenized(path: str) -> Callable:
 
 
 def pack_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               length: int = 2048, tokenizer: str | None = None) -> DataFrame:
+               length: int = 2048, tokenizer: str | None = None,
+               end_col: str | None = None, order: Sequence[str] = ()) -> DataFrame:
     """Lay all texts end to end and cut the row of tokens every ``length``.
 
     Returns a row per piece: the document's id, ``start`` (its tokens before
@@ -140,6 +145,10 @@ def pack_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ``sequence_id`` and ``offset`` (where the piece lies in that sequence).
     Every document ends with token 1. Only the last sequence may be short.
 
+    Where rows are parts of documents, the boolean ``end_col`` says which are
+    the last of theirs; only those get the end token. Texts lie in the order of
+    the columns ``order``, or without any as they are read.
+
     The first pass stores the tokens and each task's total; sums over those
     totals place every task in the whole row. The second pass cuts at fixed
     places, so a document across a border gives a piece on either side.
@@ -151,7 +160,12 @@ def pack_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    given = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    ended = F.coalesce(F.col(end_col), F.lit(True)) if end_col else F.lit(True)
+    given = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
+                        ended.alias("ended"), *[F.col(c).alias(f"_{c}") for c in order])
+    if order:
+        by = [f"_{c}" for c in order]
+        given = given.repartitionByRange(*by).sortWithinPartitions(*by).drop(*by)
     texts = stored(given.mapInArrow(
         _tokenized(path), "id long, part long, before long, tokens binary"), "packing")
     size = F.floor(F.octet_length("tokens") / ID_BYTES)
@@ -160,7 +174,7 @@ def pack_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     places = totals.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("at"))
     at = F.col("at") + F.col("before")
-    placed = texts.join(F.broadcast(places), "part").select(
+    placed = texts.join(F.broadcast(places), "part").where(size > 0).select(
         "id", "tokens", at.alias("at"), size.alias("doc_tokens"))
 
     def piece(sequence):

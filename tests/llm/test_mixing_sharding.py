@@ -94,3 +94,11 @@ def test_shards(spark):
     first = [r.doc_id for r in got if r.shard == 0 and r.doc_id is not None]
     assert 2200 < sum(first) / len(first) < 2800
     assert shuffle_into_shards(docs.limit(0)).count() == 0
+
+
+def test_long_blocks_say_where_documents_end(spark):
+    docs = spark.createDataFrame([(i, "word " * (300 * i), "a") for i in range(1, 6)],
+                                 "doc_id long, text string, source string")
+    pieces = mix_sources(docs, block_words=1000)[0].collect()
+    assert max(p.n_words for p in pieces) == 1000
+    assert all(p.ends == (p.first_word + p.n_words == 300 * p.doc_id) for p in pieces)

@@ -54,3 +54,15 @@ def test_round_trip(spark):
     assert sorted(filled) == list(range(len(filled)))
     assert all(filled[i] == 128 for i in range(len(filled) - 1))
     assert pack_texts(docs.limit(0)).count() == 0
+
+
+def test_parts_in_order_without_ends_between(spark):
+    parts = [(i, f" part{i}" * 50, i, i % 3 == 2) for i in range(60)]
+    random.Random(1).shuffle(parts)
+    docs = spark.createDataFrame(parts, "doc_id long, text string, place int, ends boolean")
+    pieces = pack_texts(docs.repartition(5), length=128, end_col="ends", order=["place"]).collect()
+    got = [x for r in sorted(pieces, key=lambda r: (r.sequence_id, r.offset)) for x in ids(r.tokens)]
+    tokenizer = Tokenizer.from_file(PATH)
+    expected = [x for _, t, _, end in sorted(parts)
+                for x in tokenizer.encode(t, add_special_tokens=False).ids + [1] * end]
+    assert got == expected
