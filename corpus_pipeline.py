@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes and returns documents (``doc_id, text, lang, source,
-n_chars``). Source mixing returns parts of documents, and
-packing, the last, pieces of token sequences.
+n_chars``). Source mixing returns parts of documents and their places in the
+mixture, and packing, the last, pieces of token sequences.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from stockflow.sources.tables import read_table
 SEQUENCE_TOKENS = 2048
 #: A sequence holds about this many words of English.
 MIXED_WORDS = SEQUENCE_TOKENS * 3 // 4
+#: Where a part of a document lies in the mixture.
+PLACE = ("shard", "slot", "first_word", "doc_id")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,16 +45,17 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Draw blocks so that sources have their target shares of all words. A
-    row is a part of a document, and says whether the document ends there."""
+    row is a part of a document, with its place in the output shards and
+    whether the document ends there."""
     mixture, _ = mix_sources(docs, block_words=MIXED_WORDS)
     mixture = mixture.withColumn("n_chars", F.length("text").cast("long"))
-    return mixture.select(*docs.columns, "ends")
+    return mixture.select(*docs.columns, "shard", "slot", "first_word", "ends")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize all texts and cut them into
+    """Tokenize all texts in the order of the mixture and cut them into
     sequences of 2048 tokens."""
-    return pack_texts(docs, length=SEQUENCE_TOKENS, end_col="ends")
+    return pack_texts(docs, length=SEQUENCE_TOKENS, end_col="ends", order=PLACE)
 
 
 STAGES = [

@@ -66,3 +66,16 @@ def test_parts_in_order_without_ends_between(spark):
     expected = [x for _, t, _, end in sorted(parts)
                 for x in tokenizer.encode(t, add_special_tokens=False).ids + [1] * end]
     assert got == expected
+
+
+def test_pipeline_packs_the_mixture_in_its_order(spark):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(i, f"w{i} " * 700, "en", "ab"[i % 2], 0) for i in range(40)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    mixture = corpus_pipeline.mix_by_weight(spark, docs, "").cache()
+    pieces = corpus_pipeline.pack_sequences(spark, mixture, "").collect()
+    got = [r.doc_id for r in sorted(pieces, key=lambda r: (r.sequence_id, r.offset)) if r.start == 0]
+    assert got == [r.doc_id for r in sorted(mixture.collect(), key=lambda r: (
+        r.shard, r.slot, r.first_word, r.doc_id))]
+    assert max(len(r.text.split()) for r in mixture.collect()) == 700
