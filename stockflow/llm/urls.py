@@ -17,15 +17,17 @@ TOKEN = r"[A-Za-z0-9]+"
 class UrlRule:
     """``allow`` or ``block`` urls by ``pattern``: a host and the start of a
     path, such as ``example.org/ads/``. The rule holds for the host and its
-    subdomains; ``*`` stands for any characters, as a host for any host."""
+    subdomains. ``*`` stands for any characters, within a host for those of the
+    host only; alone before the path, for any host and any folders above."""
 
     verdict: str
     pattern: str
 
     def regex(self) -> str:
         host, slash, path = self.pattern.partition("/")
-        parts = [".*".join(map(re.escape, x.split("*"))) for x in (host, slash + path)]
-        return r"(?:.*\.)?" + "".join(parts)
+        within = ".*" if host == "*" else "[^/]*"
+        return (r"(?:[^/]*\.)?" + within.join(map(re.escape, host.split("*")))
+                + ".*".join(map(re.escape, (slash + path).split("*"))))
 
     def tokens(self) -> list[str]:
         """Tokens that every url under the rule has. One next to a ``*`` or at

@@ -67,3 +67,10 @@ def test_licences(spark):
                    (8, "MIT"): (False, 2000), (8, "Apache-2.0"): (False, 2000),
                    (9, "ISC"): (True, 1)}
     assert find_licences(docs.limit(0)).count() == 0
+
+
+def test_subdomains_end_before_the_path(spark):
+    urls = ["https://site.org/docs/asp.net/intro", "http://a.net/x", "http://bx.org/yd.org/x/"]
+    rules = [UrlRule("block", "net/"), UrlRule("block", "b*d.org/x/")]
+    got = judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()
+    assert {r.url: r.rule for r in got} == dict(zip(urls, [None, "net/", None], strict=True))
