@@ -44,6 +44,28 @@ COMMON_RULES = (
     UrlRule("block", "*/tracking/"),
 )
 
+#: Words of host names that stand for spam, gambling, advertising or tracking.
+UNWANTED_HOST_WORDS = (
+    "spam", "pills", "viagra", "cialis", "payday", "escort", "escorts", "warez",
+    "casino", "casinos", "bet", "bets", "betting", "gambling", "poker", "jackpot", "roulette",
+    "ad", "ads", "adserver", "adservice", "banner", "banners", "popunder", "doubleclick",
+    "tracker", "trackers", "tracking", "pixel", "beacon", "clicktrack",
+)
+#: The same for folders of a path.
+UNWANTED_FOLDERS = ("ads", "adserver", "banner", "banners", "pixel", "tracking", "casino",
+                    "gambling", "betting", "viagra")
+
+
+def unwanted(host: Column, path: Column) -> Column:
+    """Whether words of the host or folders of the path, each looked up in a
+    set, stand for spam, gambling, advertising or tracking."""
+    def among(found: Column, words: Sequence[str]) -> Column:
+        return F.arrays_overlap(found, F.array(*map(F.lit, words)))
+
+    folders = F.split(F.lower(F.regexp_extract(path, r"(?s)^(.*)/", 1)), "/")
+    return (among(F.split(host, "[^a-z0-9]+"), UNWANTED_HOST_WORDS)
+            | among(folders, UNWANTED_FOLDERS))
+
 
 def url_parts(url: Column) -> tuple[Column, Column]:
     """Host (A-Z in lower case) and path; both empty without a ``://``."""

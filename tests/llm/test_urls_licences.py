@@ -74,3 +74,16 @@ def test_subdomains_end_before_the_path(spark):
     rules = [UrlRule("block", "net/"), UrlRule("block", "b*d.org/x/")]
     got = judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()
     assert {r.url: r.rule for r in got} == dict(zip(urls, [None, "net/", None], strict=True))
+
+
+def test_pages_without_a_rule_are_judged_by_their_words(spark, scratch):
+    from stockflow.llm.queries import judged_pages
+
+    cases = {"http://m.casino-win.example.com/en/4": "block", "https://free-bets.example.com/en/5": "block",
+             "http://q.com/a/ads/1": "block", "http://alphabet.com/roads/1": "allow",
+             "http://casino.org/fr/1": "allow", "": "allow", None: "allow"}
+    spark.createDataFrame([*enumerate(cases)], "page_id long, url string").write.parquet(
+        f"{scratch}/pages.parquet")
+    got = judged_pages(spark, scratch).collect()
+    assert [r.verdict for r in sorted(got, key=lambda r: r.page_id)] == [*cases.values()]
+    assert {r.rule for r in got} == {None, "org/fr/"}
