@@ -24,14 +24,37 @@ HARMLESS_PATHS = ("test", "example", "sample", "fixture", "mock", "vendor", "loc
 #: Parts of values that stand in for a credential.
 PLACEHOLDERS = ("example", "changeme", "your", "xxxx", "****", "dummy", "placeholder", "test")
 
-# A long run of the characters of keys that has a digit, or a quoted value.
+# A long run of the characters of keys that has a digit, or a quoted value. An
+# equals sign is part of a key only at its end, as padding.
 _CANDIDATE = re.compile(
-    r"(?<![A-Za-z0-9+/_=.~-])(?=[A-Za-z+/_=.~-]*[0-9])[A-Za-z0-9+/_=.~-]{16,}"
+    r"(?<![A-Za-z0-9+/_.~-])(?=[A-Za-z+/_.~-]*[0-9])[A-Za-z0-9+/_.~-]{16,}(?:={1,2}(?![^\s\"',;)]))?"
     r"|(?<=[=:])\s?[\"'][^\s\"']{8,}[\"']")
+_KEY_BLOCK = "[A-Z0-9 ]{0,30}PRIVATE KEY[A-Z ]{0,10}-----"
+#: Keys that their form alone gives away.
+_KNOWN_FORMAT = re.compile(
+    rf"-----BEGIN {_KEY_BLOCK}(?:(?:(?!-----)[\s\S])*+-----END {_KEY_BLOCK}"
+    r"|(?:\s*+[A-Za-z0-9+/=]{16,}+)*+)"
+    r"|A(?:KIA|SIA)[A-Z0-9]{16}(?![A-Za-z0-9])|AIza[\w-]{35}"
+    r"|gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{22,}|glpat-[\w-]{20,}"
+    r"|xox[abeoprs]-[A-Za-z0-9-]{10,}|[sr]k_(?:live|test)_[A-Za-z0-9]{16,}"
+    r"|eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]+")
+# What is assigned after a separator; an authorization scheme isn't part of it.
+_SEPARATOR = re.compile("[=:]")
+_ASSIGNED = re.compile(r">?[ \t]*(?:(?:[Bb]earer|[Bb]asic)[ \t]+)?"
+                       r"(?:\"([^\"\n]+)\"|'([^'\n]+)'|([^\s\"'=:][^\s\"']*))")
+_CREDENTIAL_NAME = re.compile(
+    r"(?:token(?!s|i[sz])|secret|passw|pwd|api[_-]?key|access[_-]key|private[_ -]key"
+    r"|auth(?!or(?!i[sz]))|credential|bearer)[\w.-]*[\"'\]]*\s*:?$")
+# Numbers and dates, web addresses without a key in them, and plain words.
+_HARMLESS_FORM = re.compile(
+    r"[0-9+/_.=~:-]+|(?!.*[A-Za-z0-9]{20})/*(?:[\w-]+\.)+[a-z]{2,}(?:/.*)?"
+    r"|(?:[-_./:;]?[A-Z]?[a-z]++)++", re.DOTALL)
+_DIGEST_NAME = re.compile(r"(?:sha-?\d*|md5|commit|revision|checksum|integrity|digest)\W*$")
 _NEAR = 40   # characters on either side whose words count as neighbours
 
 FEATURES = ["length", "transitions", "dictionary", "digits", "variety", "harmless_path",
-            "credential_word", "assigned", "quoted", "placeholder"]
+            "credential_word", "assigned", "quoted", "placeholder", "named", "known_format",
+            "harmless_form"]
 # A word is in the dictionary if it makes up this share of all words, so the
 # dictionary has at most 100,000 words.
 _DICTIONARY_SHARE = 1e-5
@@ -55,6 +78,32 @@ def _statistics(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         {"is_word": np.full(len(some), False), "key": some, "n": pairs[some]})
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Where strings that may be credentials start and end: long keys, quoted
+    values, keys of a known format and all that is assigned to a credential's
+    name. Those that overlap are one."""
+    spans = [m.span() for m in _KNOWN_FORMAT.finditer(text)]
+    for match in _CANDIDATE.finditer(text):
+        value = match[0].strip().strip("\"'")
+        start = match.start() + match[0].index(value)
+        spans.append((start, start + len(value)))
+    reached = 0
+    for separator in _SEPARATOR.finditer(text):
+        at = separator.start()
+        if at >= reached and _CREDENTIAL_NAME.search(text[max(0, at - _NEAR):at].lower()):
+            match = _ASSIGNED.match(text, at + 1)
+            if match:
+                spans.append(match.span(match.lastindex))
+                reached = match.end()
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if merged and start < merged[-1][1]:
+            merged[-1] = merged[-1][0], max(end, merged[-1][1])
+        elif end > start:
+            merged.append((start, end))
+    return merged
+
+
 def _described(statistics: Callable[[], tuple[np.ndarray, frozenset]]) -> Callable:
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each candidate in the texts with its place and features."""
@@ -69,11 +118,15 @@ def _described(statistics: Callable[[], tuple[np.ndarray, frozenset]]) -> Callab
             rows: dict[str, list] = {k: [] for k in ("row", "start", "value", "features")}
             for row, (text, path) in enumerate(zip(batch.column(1).to_pylist(),
                                                    batch.column(2).to_pylist(), strict=True)):
-                for match in _CANDIDATE.finditer(text or ""):
-                    value = match[0].strip().strip("\"'")
-                    start = match.start() + match[0].index(value)
+                for start, end in candidate_spans(text or ""):
+                    value = text[start:end]
                     before = text[max(0, start - _NEAR):start].lower()
-                    around = before + text[start + len(value):start + len(value) + _NEAR].lower()
+                    around = before + text[end:end + _NEAR].lower()
+                    name = re.sub(r"[=:]>?\s*(?:(?:bearer|basic)\s+)?[\"']?$", "", before)
+                    named = name != before and bool(_CREDENTIAL_NAME.search(name))
+                    placeholder = (any(x in value.lower() for x in PLACEHOLDERS)
+                                   or len(set(value)) < min(5, len(value) / 2))
+                    block = value.startswith("-----BEGIN")
                     letters = np.frombuffer(value.encode(), np.uint8).astype(np.int64)
                     parts = re.findall(r"[A-Za-z]{3,}", value)
                     covered = sum(len(w) for w, k in zip(parts, known(parts), strict=True) if k)
@@ -87,8 +140,9 @@ def _described(statistics: Callable[[], tuple[np.ndarray, frozenset]]) -> Callab
                         any(x in (path or "").lower() for x in HARMLESS_PATHS),
                         any(x in around for x in CREDENTIAL_WORDS),
                         before.rstrip("\"' ")[-1:] in ("=", ":"), before[-1:] in ("'", '"'),
-                        any(x in value.lower() for x in PLACEHOLDERS)
-                        or len(set(value)) < 5])
+                        placeholder and not block, named,
+                        block or not placeholder and bool(_KNOWN_FORMAT.search(value)),
+                        bool(_HARMLESS_FORM.fullmatch(value) or _DIGEST_NAME.search(before))])
             taken = pa.array(rows.pop("row"), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(taken), pa.array(rows["start"], pa.int64()),
@@ -126,13 +180,18 @@ def describe_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 def labelled_by_context(candidates: DataFrame) -> DataFrame:
     """Add ``label`` to candidates whose surroundings settle what they are.
 
-    A quoted value assigned to a credential's name is one, unless it is a
-    placeholder. A value without such a name nearby isn't. Others get null.
+    Keys of a known format are credentials, and so is what is assigned to a
+    credential's name, if it is quoted or has a digit. Placeholders aren't, nor
+    are numbers, addresses, words and digests without such a name. Others get
+    null.
     """
     has = {name: F.col("features")[i] == 1 for i, name in enumerate(FEATURES)}
-    named = has["credential_word"] & has["assigned"] & has["quoted"]
+    digits = F.col("features")[FEATURES.index("digits")] > 0
+    telling = has["quoted"] | (digits & ~has["harmless_form"])
     return candidates.withColumn(
-        "label", F.when(has["placeholder"] | ~has["credential_word"], 0.0).when(named, 1.0))
+        "label", F.when(has["known_format"], 1.0)
+        .when(has["placeholder"] | (has["harmless_form"] & ~has["named"]), 0.0)
+        .when(has["named"] & telling, 1.0))
 
 
 def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str = "doc_id",
@@ -147,8 +206,8 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str
 
     ``labelled`` holds earlier findings as ``features`` (as
     :func:`describe_candidates` gives them) and ``label`` (1 or 0). Without
-    it, findings that their context settles serve as labels. The forest learns
-    from at most ``training_rows`` of each label, drawn by hash. If one label
+    it, findings that their context settles serve as labels, and the forest
+    judges the others. It learns from at most ``training_rows`` of each label, drawn by hash. If one label
     is missing there is nothing to learn, and only candidates labelled 1 by
     their context count as secrets.
 
@@ -165,8 +224,10 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str
     if training.select("label").distinct().count() == 2:
         forest = RandomForestClassifier(featuresCol="vector", numTrees=20, maxDepth=6, seed=seed
                                         ).fit(training)
-        judged = forest.transform(found.withColumn("vector", array_to_vector("features")).drop("label"))
+        judged = forest.transform(found.withColumn("vector", array_to_vector("features")))
         judged = judged.withColumn("probability", vector_to_array("probability")[1])
+        if labelled is None:
+            judged = judged.withColumn("probability", F.coalesce("label", "probability"))
     else:
         judged = found.withColumn("probability", F.coalesce("label", F.lit(0.0)))
     return judged.select(F.col("id").alias(id_col), "start", "value", "probability",
