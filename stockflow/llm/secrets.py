@@ -51,6 +51,7 @@ _HARMLESS_FORM = re.compile(
     r"|(?:[-_./:;]?[A-Z]?[a-z]++)++", re.DOTALL)
 _DIGEST_NAME = re.compile(r"(?:sha-?\d*|md5|commit|revision|checksum|integrity|digest)\W*$")
 _NEAR = 40   # characters on either side whose words count as neighbours
+_TELLING = 8   # shorter values may also be ordinary words elsewhere in the text
 
 FEATURES = ["length", "transitions", "dictionary", "digits", "variety", "harmless_path",
             "credential_word", "assigned", "quoted", "placeholder", "named", "known_format",
@@ -234,16 +235,41 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str
                          (F.col("probability") > 0.5).alias("secret"))
 
 
+def _hidden(mask: str) -> Callable:
+    def hide(texts: pa.Array, found: pa.Array) -> pa.Array:
+        """Texts with ``mask`` in place of what was found in them."""
+        out = []
+        for text, secrets in zip(texts.to_pylist(), found.to_pylist(), strict=True):
+            if text is not None:
+                parts, done = [], 0
+                for x in sorted(secrets, key=lambda x: x["start"]):
+                    parts.append(text[done:x["start"]])
+                    done = x["start"] + len(x["value"])
+                parts.append(text[done:])
+                # Longer values first, as one may be part of another.
+                for value in sorted({x["value"] for x in secrets}, key=len, reverse=True):
+                    if len(value) >= _TELLING:
+                        parts = [x.replace(value, mask) for x in parts]
+                text = mask.join(parts)
+            out.append(text)
+        return pa.array(out, pa.string())
+    return hide
+
+
 def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  path_col: str | None = "source", mask: str = "<SECRET>") -> DataFrame:
-    """``docs`` with every secret that :func:`find_secrets` finds in a document
-    replaced by ``mask``. Rows and other columns stay as they are."""
-    secrets = (find_secrets(docs, id_col=id_col, text_col=text_col, path_col=path_col)
-               .where(F.col("secret") & F.col(id_col).isNotNull())
-               .groupBy(F.col(id_col).alias("_id")).agg(F.collect_set("value").alias("_secrets")))
-    # Longer values first, as one may be part of another.
-    longest = F.array_sort("_secrets", lambda a, b: F.length(b) - F.length(a))
-    masked = F.aggregate(longest, F.col(text_col), lambda text, x: F.replace(text, x, F.lit(mask)))
-    return (docs.join(secrets, F.col(id_col) == F.col("_id"), "left")
-            .withColumn(text_col, F.when(F.col("_secrets").isNull(), F.col(text_col))
-                        .otherwise(masked)).select(*docs.columns))
+    """``docs`` with every secret that :func:`find_secrets` finds in a row
+    replaced by ``mask``, also where a long one stands again in that row.
+
+    Rows and other columns stay as they are. Rows are told apart by a number
+    stored with them, so null and repeated ids make no difference.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "secrets")
+    secrets = (find_secrets(rows, id_col="_row", text_col=text_col, path_col=path_col)
+               .where("secret").groupBy("_row")
+               .agg(F.collect_list(F.struct("start", "value")).alias("_secrets")))
+    # Only texts with secrets go through Python.
+    masked = F.arrow_udf(_hidden(mask), "string")(
+        F.when(F.col("_secrets").isNotNull(), F.col(text_col)), F.col("_secrets"))
+    return (rows.join(secrets, "_row", "left")
+            .withColumn(text_col, F.coalesce(masked, text_col)).select(*docs.columns))
