@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,6 +61,11 @@ THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH RE
 )
 
 
+#: By licence, digests of the canonical forms of its full text: with its usual
+#: headings and without, with and without the appendix on how to apply it.
+FULL_TEXTS = Path(__file__).with_name("licence_digests.json")
+
+
 def known_licences() -> list[tuple[str, str]]:
     """``(licence, text)`` of full texts and of the usual one-line notices."""
     notices = [(licence, f"{start} {the}{name}") for name, licence in NAMED
@@ -67,15 +74,24 @@ def known_licences() -> list[tuple[str, str]]:
     return [*TEXTS, *notices, *tags]
 
 
+def _usual_spelling(text: Column) -> Column:
+    for variant, kept in EQUIVALENT:
+        text = F.replace(text, F.lit(variant), F.lit(kept))
+    return text
+
+
+def whole_text(lines: Column) -> Column:
+    """Canonical lines as one, with variant spellings across line ends too."""
+    return _usual_spelling(F.array_join(lines, " "))
+
+
 def canonical_lines(text: Column) -> Column:
     """A text's lines without case, punctuation, copyright lines and variant
     spellings; words are one space apart."""
     # The copyright sign becomes the word, so that one rule finds both.
     plain = F.replace(F.lower(text), F.lit("©"), F.lit("copyright "))
     plain = F.translate(plain, PUNCTUATION + "\t\r\v\f ", " " * (len(PUNCTUATION) + 5))
-    plain = F.regexp_replace(plain, "  +", " ")
-    for variant, kept in EQUIVALENT:
-        plain = F.replace(plain, F.lit(variant), F.lit(kept))
+    plain = _usual_spelling(F.regexp_replace(plain, "  +", " "))
     lines = F.transform(F.split(plain, "\n"), lambda x: F.trim(x))
     return F.filter(lines, lambda x: (x != "") & ~x.rlike(r"^(?:copyright (?:c |copyright |\d)|c \d)"))
 
@@ -90,25 +106,30 @@ def find_licences(docs: DataFrame, known: Sequence[tuple[str, str]] | None = Non
 
     Texts are brought into a canonical form and looked up by SHA-256 in a
     join; ``known`` holds ``(licence, text)`` pairs, by default
-    :func:`known_licences`. Each text is looked up once as a whole and once
+    :func:`known_licences` and the digests in :data:`FULL_TEXTS`. Each text is looked up once as a whole and once
     for each different line.
 
     Null and blank texts hold no licence. Rows that repeat an id count as one
     document. Other columns aren't used. An empty table gives no rows.
     """
     spark = docs.sparkSession
-    known = known_licences() if known is None else known
+    full = []
+    if known is None:
+        known = known_licences()
+        full = [(licence, x) for licence, found in json.loads(FULL_TEXTS.read_text()).items()
+                for x in found]
 
     def digest(line: Column) -> Column:
         return F.sha2(line, 256)
 
     digests = (small_table(spark, known, "licence string, text string")
-               .select("licence", digest(F.array_join(canonical_lines(F.col("text")), " "))
-                       .alias("digest")).distinct())
+               .select("licence", digest(whole_text(canonical_lines(F.col("text"))))
+                       .alias("digest"))
+               .union(small_table(spark, full, "licence string, digest string")).distinct())
     lines = docs.select(F.col(id_col).alias("id"), canonical_lines(F.col(text_col)).alias("lines"))
     # Line 0 stands for the whole text.
     units = lines.select("id", F.posexplode(F.concat(
-        F.array(F.array_join("lines", " ")), "lines")).alias("line", "text")).where("text != ''")
+        F.array(whole_text(F.col("lines"))), "lines")).alias("line", "text")).where("text != ''")
     return (units.select("id", "line", digest(F.col("text")).alias("digest"))
             .join(digests, "digest")
             .groupBy("id", "licence")

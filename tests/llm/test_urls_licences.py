@@ -87,3 +87,42 @@ def test_pages_without_a_rule_are_judged_by_their_words(spark, scratch):
     got = judged_pages(spark, scratch).collect()
     assert [r.verdict for r in sorted(got, key=lambda r: r.page_id)] == [*cases.values()]
     assert {r.rule for r in got} == {None, "org/fr/"}
+
+
+BSD = """Copyright 2021 Somebody
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without modification, are
+permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of
+conditions and the following disclaimer in the documentation and/or other materials
+provided with the distribution.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY
+EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE
+COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION)
+HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR
+TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+
+
+def test_full_texts_with_usual_headings(spark):
+    mit = dict(TEXTS)["MIT"].removeprefix("MIT License")
+    third = ("3. Neither the name of the copyright holder nor the names of its contributors may be used\n"
+             "to endorse or promote products derived from this software without specific prior written\n"
+             "permission.\n\nTHIS SOFTWARE IS")
+    texts = {"MIT": ["The MIT License (MIT)\n" + mit, mit],
+             "BSD-2-Clause": [BSD, "BSD 2-Clause License\n\n" + BSD],
+             "BSD-3-Clause": [BSD.replace("THIS SOFTWARE IS", third)]}
+    docs = spark.createDataFrame([(f"{x} {i}", t) for x, found in texts.items()
+                                  for i, t in enumerate(found)], "doc_id string, text string")
+    got = sorted((r.doc_id, r.licence) for r in find_licences(docs).collect() if r.whole)
+    assert got == sorted((f"{x} {i}", x) for x, found in texts.items() for i in range(len(found)))
