@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.llm.alignment import align_tokens, pair_counts, score_links
 from stockflow.llm.embeddings import near_vectors
 from stockflow.llm.licences import find_licences
 from stockflow.llm.minhash import near_duplicates
@@ -13,6 +14,7 @@ from stockflow.llm.packing import ID_BYTES, pack_texts
 from stockflow.llm.repetition import repetition_rules
 from stockflow.llm.secrets import find_secrets
 from stockflow.llm.sharding import shuffle_into_shards
+from stockflow.llm.storage import stored
 from stockflow.llm.suffix_tree import score_texts
 from stockflow.llm.urls import UrlRule, judge_urls, unwanted
 from stockflow.sources.tables import read_table
@@ -98,3 +100,16 @@ def licences_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strings in each document that may be credentials, and which are."""
     return find_secrets(read_table(spark, data_dir, "documents"))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers fit together in each document, and how
+    common the pairs of tokens are that end together."""
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    aligned = stored(
+        align_tokens(read_table(spark, data_dir, "documents"))
+        .withColumn("groups_sha256", digest).drop("groups"), "alignment")
+    # Tokens that end together close a group, so there are as many links as groups.
+    return score_links(aligned, pair_counts(aligned)).select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best",
+        "count_sum", "groups_sha256")
