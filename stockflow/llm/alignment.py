@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 import re
-from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain, compress
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,8 @@ from stockflow.llm.packing import TOKENIZER_FILE, byte_level_encoding
 PIECE_FILE = "piece_bpe_32k.model"
 #: A pair of token ids is kept as one number; no vocabulary is this large.
 PAIR_BASE = 1 << 20
+#: The place of pieces whose tokens don't give back their bytes.
+UNALIGNED = -1
 _KNOWN_PIECES = 200_000
 _BLOCK = 4_000_000   # bytes of text aligned at a time
 # Neither tokenizer joins characters across a lone space before a letter,
@@ -32,29 +34,52 @@ _ODD_SPACES = re.compile(r"^ |  | $| [^\w ]")
 ALIGNED = "n_a long, n_b long, groups string, pairs array<long>, times array<int>"
 
 
-def common_places(short: Sequence[int], long: Sequence[int]) -> Iterator[tuple[int, int]]:
-    """Places ``(i, j)`` with ``short[i] == long[j]`` of two ascending lists.
-
-    A galloping intersection: from the last place found, steps through ``long``
-    double until they pass the value looked for, and a binary search of the
-    last step finds it. Its cost follows the shorter list."""
-    at = 0
-    for i, value in enumerate(short):
-        step = 1
-        while at + step < len(long) and long[at + step] < value:
-            step *= 2
-        at = bisect_left(long, value, at + step // 2, min(at + step + 1, len(long)))
-        if at == len(long):
-            return
-        if long[at] == value:
-            yield i, at
-
-
-def common_cuts(ends_a: Sequence[int], ends_b: Sequence[int]) -> list[tuple[int, int]]:
-    """How many tokens of either side lie before each common end."""
-    if len(ends_a) <= len(ends_b):
-        return [(i + 1, j + 1) for i, j in common_places(ends_a, ends_b)]
-    return [(i + 1, j + 1) for j, i in common_places(ends_b, ends_a)]
+def common_places(short: np.ndarray, long: np.ndarray, starts: np.ndarray
+                  ) -> tuple[np.ndarray, np.ndarray]:
+    """Places ``i, j`` with ``short[i] == long[j]`` of two ascending arrays.
+
+    A galloping intersection, for all values of ``short`` at a time: from its place
+    in ``starts``, before which all of ``long`` is smaller, each takes steps of double
+    length until it has passed its value, and a binary search in the last step
+    finds it. So the cost follows the shorter array and the distance gone."""
+    i = np.flatnonzero(short <= long[-1]) if len(long) else np.empty(0, np.int64)
+    value, high, step = short[i], starts[i], 1
+    low = high
+    while (behind := long[high] < value).any():
+        low = np.where(behind, high + 1, low)
+        high = np.where(behind, np.minimum(high + step, len(long) - 1), high)
+        step *= 2
+    while (low < high).any():
+        middle = (low + high) // 2
+        less = long[middle] < value
+        low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
+    found = long[low] == value
+    return i[found], low[found]
+
+
+def _flat(lists: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers in a row, and how many each list has."""
+    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.int64, sizes.sum()), sizes
+
+
+def _written(a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray,
+             last: np.ndarray) -> list[str]:
+    """The groups of each piece as text. ``cuts_a`` and ``cuts_b`` say where groups
+    end among the tokens, and ``last`` which groups are the last of a piece."""
+    group_a = np.repeat(np.arange(len(cuts_a)), np.diff(cuts_a, prepend=0))
+    group_b = np.repeat(np.arange(len(cuts_b)), np.diff(cuts_b, prepend=0))
+    # A group's tokens of b follow those of a, and the next group follows both.
+    place_a = np.arange(len(a)) + np.append(0, cuts_b)[group_a]
+    place_b = np.arange(len(b)) + cuts_a[group_b]
+    tokens, marks = np.empty(len(a) + len(b), np.int64), np.zeros(len(a) + len(b), np.int64)
+    tokens[place_a], tokens[place_b] = a, b
+    marks[place_a[cuts_a - 1]] = 1
+    marks[place_b[cuts_b - 1]] = np.where(last, 3, 2)
+    items = pc.binary_join_element_wise(
+        pa.array(tokens).cast(pa.string()), pa.array([",", "|", ";", ""]).take(pa.array(marks)), "")
+    ends = np.append(0, (cuts_a + cuts_b)[last]).astype(np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), items), "").to_pylist()
 
 
 class PieceAligner:
@@ -67,6 +92,9 @@ class PieceAligner:
         pieces = [self.b.id_to_piece(i) for i in range(len(self.b))]
         self.bytes_b = [bytes([int(x[3:5], 16)]) if self.b.is_byte(i)
                         else x.replace("▁", " ").encode() for i, x in enumerate(pieces)]
+        self.bytes_a = [self.a.decode_single_token_bytes(i) for i in range(self.a.max_token_value + 1)]
+        self.lengths_a = np.array([*map(len, self.bytes_a)])
+        self.lengths_b = np.array([*map(len, self.bytes_b)])
         # A token with a space after other characters would reach over a cut.
         self.cuttable = not any(re.search(b"[^ ] ", x) for x in self.bytes_b)
         self._forget()
@@ -74,8 +102,8 @@ class PieceAligner:
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.groups: list[str] = []
-        self.sizes: list[tuple[int, int, int]] = []   # tokens of a and b, links; -1: not aligned
-        self.links: list[int] = []
+        self.sizes = np.empty((0, 3), np.int64)   # tokens of a and of b, links
+        self.links = np.empty(0, np.int64)
 
     def pieces(self, text: str) -> list[str]:
         if not self.cuttable:
@@ -84,25 +112,34 @@ class PieceAligner:
 
     def learn(self, pieces: list[str]) -> None:
         """Align pieces not met before, each with a space in front."""
-        spaced = [" " + x for x in pieces]
-        encoded_b = self.b.encode(pieces, num_threads=1)
-        for piece, text, b in zip(pieces, spaced, encoded_b, strict=True):
-            a = self.a.encode_ordinary(text)
-            bytes_a = [self.a.decode_single_token_bytes(x) for x in a]
-            bytes_b = [self.bytes_b[x] for x in b]
-            self.known[piece] = len(self.sizes)
-            if not b"".join(bytes_a) == b"".join(bytes_b) == text.encode():
-                self.sizes.append((-1, -1, 0))
-                self.groups.append("")
-                continue
-            cuts = common_cuts([*accumulate(map(len, bytes_a))], [*accumulate(map(len, bytes_b))])
-            groups, i, j = [], 0, 0
-            for next_i, next_j in cuts:
-                groups.append(",".join(map(str, a[i:next_i])) + "|" + ",".join(map(str, b[j:next_j])))
-                i, j = next_i, next_j
-                self.links.append(a[i - 1] * PAIR_BASE + b[j - 1])
-            self.groups.append(";".join(groups))
-            self.sizes.append((len(a), len(b), len(cuts)))
+        a = [self.a.encode_ordinary(" " + x) for x in pieces]
+        b = self.b.encode(pieces, num_threads=1)
+        read_a, read_b = self.bytes_a.__getitem__, self.bytes_b.__getitem__
+        whole = " ".join(["", *pieces]).encode()
+        if not (b"".join(map(read_a, chain.from_iterable(a))) == whole
+                == b"".join(map(read_b, chain.from_iterable(b)))):
+            good = [b"".join(map(read_a, x)) == (" " + piece).encode() == b"".join(map(read_b, y))
+                    for piece, x, y in zip(pieces, a, b, strict=True)]
+            self.known.update(dict.fromkeys(compress(pieces, map(not_, good)), UNALIGNED))
+            pieces, a, b = ([*compress(x, good)] for x in (pieces, a, b))
+        if not pieces:
+            return
+        (a, n_a), (b, n_b) = _flat(a), _flat(b)
+        ends_a, ends_b = np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b])
+        # Every token may gallop from the first one of its piece.
+        if len(a) <= len(b):
+            i, j = common_places(ends_a, ends_b, np.repeat(np.cumsum(n_b) - n_b, n_a))
+        else:
+            j, i = common_places(ends_b, ends_a, np.repeat(np.cumsum(n_a) - n_a, n_b))
+        stops = np.searchsorted(i, np.cumsum(n_a) - 1)
+        last = np.zeros(len(i), bool)
+        last[stops] = True
+        self.known.update(zip(pieces, range(len(self.groups), len(self.groups) + len(pieces)),
+                              strict=True))
+        self.groups += _written(a, b, i + 1, j + 1, last)
+        links = np.diff(stops, prepend=-1)
+        self.sizes = np.concatenate([self.sizes, np.column_stack([n_a, n_b, links])])
+        self.links = np.append(self.links, a[i] * PAIR_BASE + b[j])
 
     def align(self, texts: Sequence[str | None]) -> dict[str, pa.Array]:
         """Columns :data:`ALIGNED` of the texts."""
@@ -110,13 +147,12 @@ class PieceAligner:
             self._forget()
         cut = [self.pieces(x) if x else [] for x in texts]
         self.learn([*set().union(*cut).difference(self.known)])
-        sizes = np.array(self.sizes, np.int64).reshape(-1, 3)
-        links = np.array(self.links, np.int64)
+        sizes, links = self.sizes, self.links
         starts = np.cumsum(sizes[:, 2]) - sizes[:, 2]
         totals, groups, pairs, times = [], [], [], []
         for pieces in cut:
             places = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
-            if not len(places) or sizes[places, 0].min() < 0:
+            if not len(places) or places.min() == UNALIGNED:
                 totals.append((0, 0))
                 groups.append("")
                 places = places[:0]

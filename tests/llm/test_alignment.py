@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import os
 import random
+from bisect import bisect_left
 from collections import Counter
 
+import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
 from stockflow.llm.alignment import (
     PIECE_FILE,
     align_tokens,
-    common_cuts,
     common_places,
     pair_counts,
     score_links,
@@ -27,10 +28,11 @@ def test_galloping_intersection():
     for _ in range(2000):
         short = sorted(rng.sample(range(60), rng.randrange(20)))
         long = sorted(rng.sample(range(60), rng.randrange(60)))
+        starts = [rng.randint(0, max(0, min(bisect_left(long, x), len(long) - 1))) for x in short]
+        i, j = common_places(*(np.array(x, np.int64) for x in (short, long, starts)))
         both = set(short) & set(long)
-        assert [*common_places(short, long)] == [
+        assert [*zip(i.tolist(), j.tolist())] == [
             (i, long.index(x)) for i, x in enumerate(short) if x in both]
-        assert common_cuts(long, short) == [(j + 1, i + 1) for i, j in common_places(short, long)]
 
 
 def aligned_plainly(texts):
