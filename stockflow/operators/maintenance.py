@@ -10,10 +10,10 @@ dimension.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.functions.parsing import month_label
+from stockflow.functions.parsing import day_first_date, month_label, quantity
 
 HOUR = 3_600_000_000  # microseconds
 
@@ -90,9 +90,15 @@ def asset_availability(unplanned: DataFrame, assets: DataFrame) -> DataFrame:
     was available for at least 99.5 % of the year.
     """
     def new_year(year):
-        return F.unix_micros(F.make_date(year, F.lit(1), F.lit(1)).cast("timestamp"))
+        return F.unix_date(F.make_date(year, F.lit(1), F.lit(1))) * F.lit(24 * HOUR)
 
-    start, end = (F.unix_micros(F.col(c).cast("timestamp")) for c in ("reported_at", "closed_at"))
+    def clock(column: str):
+        """Microseconds on the wall clock, whatever the session's time zone."""
+        seconds = F.date_part(F.lit("SECOND"), column) * 1_000_000
+        return (F.unix_date(F.to_date(column)) * F.lit(24 * HOUR) + F.hour(column) * F.lit(HOUR).cast("long")
+                + F.minute(column) * F.lit(HOUR // 60).cast("long") + seconds.cast("long"))
+
+    start, end = clock("reported_at"), clock("closed_at")
     years = F.sequence(F.year("reported_at"), F.year("closed_at"))
     year = F.col("anio")
     stops = (unplanned.where("closed_at > reported_at and fk_asset is not null")
@@ -118,3 +124,38 @@ def asset_availability(unplanned: DataFrame, assets: DataFrame) -> DataFrame:
         "asset_id", "code", "anio", "paradas", (F.col("stopped") / HOUR).alias("horas_parada"),
         (100 * (1 - F.col("stopped") / length)).alias("disponibilidad"),
         (200 * F.col("stopped") <= length).alias("cumple"))
+
+
+def line_name(column: str) -> Column:
+    """A transport line by its bare name: ``Linea Roja`` and ``roja`` are one. NULL
+    where there is none. No-break spaces at the ends go, too."""
+    def stripped(text: Column) -> Column:
+        return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+
+    name = stripped(F.regexp_replace(F.lower(stripped(F.col(column))), "^linea ", ""))
+    return F.when(~name.isin("", "nan"), name)
+
+
+def line_upkeep_by_month(unplanned: DataFrame, work_orders: DataFrame, locations: DataFrame,
+                         issues: DataFrame) -> DataFrame:
+    """Failures and stopped time of each line and month beside the parts issued to it.
+
+    A job belongs to the line of its work order; jobs and issues without a line
+    are left out, and so are undated issues."""
+    def zero(*columns: str) -> list[Column]:
+        return [F.lit(0).alias(c) for c in columns]
+
+    places = locations.select(F.col("id").alias("fk_line"), line_name("location").alias("linea"))
+    orders = work_orders.select(F.col("id").alias("fk_work_order"), "fk_line").join(places, "fk_line")
+    jobs = unplanned.join(orders, "fk_work_order").groupBy("linea", month_label("reported_at").alias("mes")).agg(
+        F.count(F.lit(1)).alias("incidentes"), F.sum("downtime_minutes").alias("minutos_parada"))
+    parts = issues.groupBy(line_name("linea").alias("linea"),
+                           month_label(day_first_date("fecha_salida")).alias("mes")).agg(
+        F.count(F.lit(1)).alias("salidas"), F.sum(quantity("cantidad")).alias("cantidad"),
+        F.sum(quantity("total")).alias("valor"))
+    both = jobs.select("*", *zero("salidas", "cantidad", "valor")).unionByName(
+        parts.select("*", *zero("incidentes", "minutos_parada")))
+    totals = {"incidentes": "long", "minutos_parada": "long", "salidas": "long", "cantidad": "double",
+              "valor": "double"}
+    return both.where("linea is not null and mes is not null").groupBy("linea", "mes").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(kind).alias(c) for c, kind in totals.items()])

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators import browse as B
 from stockflow.operators import filters as F_
+from stockflow.operators.pages import index_pages, indexed_page, indexed_rows
+from stockflow.session import run_folder
 from stockflow.sources.tables import ledger
 
 # Example grid filter: grease items in the central store, at least 10 units,
@@ -60,3 +62,9 @@ def report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.report_labels(ledger(spark, data_dir, "salidas"))
 
 
+def last_page(spark: SparkSession, data_dir: str, size: int = 15, index: str | None = None) -> DataFrame:
+    """The last page of the issues table view. The folder ``index`` keeps the row
+    counts from which any page is found; only newer rows are added to it."""
+    issues, index = ledger(spark, data_dir, "salidas"), index or run_folder(spark, "page_index")
+    index_pages(issues, index)
+    return indexed_page(issues, index, max(0, indexed_rows(spark, index) - 1) // size, size)

@@ -12,7 +12,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators import dashboard as D
+from stockflow.operators import summaries
 from stockflow.operators.filters import ItemFilter
+from stockflow.operators.summaries import read_summary, update_item_sketches, update_summary
+from stockflow.schemas import ISSUES, RECEIPTS
+from stockflow.session import run_folder
 from stockflow.sources.tables import ledger
 
 # Sample selection of the dashboards: item 6-06-00017 during 2024.
@@ -115,3 +119,20 @@ def unified_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest and latest movement date across both ledgers."""
     return D.unified_date_bounds(ledger(spark, data_dir, "ingresos"),
                                  ledger(spark, data_dir, "salidas"))
+
+
+def dashboard_summary(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Totals of both ledgers for every choice of item, store and month, from a
+    summary stored at ``path``. If there is one, only newer rows are added."""
+    path = path or run_folder(spark, "dashboard_summary")
+    for kind in (RECEIPTS, ISSUES):
+        update_summary(ledger(spark, data_dir, kind.name), kind, path)
+    return read_summary(spark, path)
+
+
+def distinct_items_by_span(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Approximate number of items issued in every span of months, from monthly
+    sketches stored at ``path``."""
+    path = path or run_folder(spark, "item_sketches")
+    update_item_sketches(ledger(spark, data_dir, "salidas"), path)
+    return summaries.distinct_items_by_span(spark, path)

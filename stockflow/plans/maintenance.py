@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators import maintenance as M
-from stockflow.sources.tables import read_table
+from stockflow.operators.search_index import build_search_index, search_by_index
+from stockflow.session import run_folder
+from stockflow.sources.tables import ledger, read_table
 
 MAINTENANCE_TABLES = ["unplanned", "work_orders", "classifiers", "assets", "base",
                       "structures", "locations", "subsystems", "systems"]
@@ -30,3 +32,20 @@ def asset_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly availability of each asset, against the 99.5 % that is demanded."""
     return M.asset_availability(read_table(spark, data_dir, "unplanned"),
                                 read_table(spark, data_dir, "assets"))
+
+
+def line_upkeep_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures, stopped time and issued spare parts per transport line and month."""
+    tables = [read_table(spark, data_dir, t) for t in ("unplanned", "work_orders", "locations")]
+    return M.line_upkeep_by_month(*tables, ledger(spark, data_dir, "salidas"))
+
+
+def search_past_jobs(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
+    """For every work order title, the unplanned jobs that mention all its words.
+    The index of the descriptions is stored in the folder ``index``."""
+    index = index or run_folder(spark, "job_index")
+    jobs = read_table(spark, data_dir, "unplanned").select("id", "reported_at", "description")
+    build_search_index(jobs, "id", "description", index)
+    titles = read_table(spark, data_dir, "work_orders").select("title")
+    return search_by_index(jobs, titles, index, "id", "description", query_col="title").select(
+        "title", "id", "reported_at")

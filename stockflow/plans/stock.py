@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockflow.operators import spellings
 from stockflow.operators import stock as S
 from stockflow.sources.tables import ledger
 
@@ -16,3 +17,18 @@ def item_master(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every receipt and issue of each item with the running stock on hand."""
     return S.stock_card(ledger(spark, data_dir, "ingresos"), ledger(spark, data_dir, "salidas"))
+
+
+def item_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item description of both ledgers with the one that stands for it."""
+    return spellings.item_spellings(ledger(spark, data_dir, "ingresos"), ledger(spark, data_dir, "salidas"))
+
+
+def stock_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age and value of the stock on hand, by the receipts it still comes from."""
+    return S.stock_ageing(ledger(spark, data_dir, "ingresos"), ledger(spark, data_dir, "salidas"))
+
+
+def stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each item was out of stock, and what was asked for meanwhile."""
+    return S.stockouts(ledger(spark, data_dir, "ingresos"), ledger(spark, data_dir, "salidas"))

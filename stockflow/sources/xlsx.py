@@ -25,9 +25,11 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
 _MAIN = "{" + _NS["m"] + "}"
 _SHEET_LINK = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 # Built-in number formats that display dates or times.
 _DATE_FORMATS = {*range(14, 23), 45, 46, 47}
 _EPOCH = dt.datetime(1899, 12, 30)
+_MAC_EPOCH = dt.datetime(1904, 1, 1)
 
 
 def _text(node: ET.Element) -> str:
@@ -49,8 +51,15 @@ def _date_styles(book: zipfile.ZipFile) -> set[int]:
             if int(xf.get("numFmtId", 0)) in dates}
 
 
-def _first_sheet(book: zipfile.ZipFile) -> str:
-    sheet = ET.fromstring(book.read("xl/workbook.xml")).find("m:sheets/m:sheet", _NS)
+def _epoch(workbook: ET.Element) -> dt.datetime:
+    """The day from which a workbook counts its dates."""
+    settings = workbook.find("m:workbookPr", _NS)
+    by_1904 = settings is not None and settings.get("date1904", "0") in ("1", "true", "on")
+    return _MAC_EPOCH if by_1904 else _EPOCH
+
+
+def _first_sheet(book: zipfile.ZipFile, workbook: ET.Element) -> str:
+    sheet = workbook.find("m:sheets/m:sheet", _NS)
     links = ET.fromstring(book.read("xl/_rels/workbook.xml.rels")).findall("p:Relationship", _NS)
     target = {x.get("Id"): x.get("Target") for x in links}[sheet.get(_SHEET_LINK)]
     return target.lstrip("/") if target.startswith("/") else f"xl/{target}"
@@ -74,7 +83,9 @@ def sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
             root = ET.fromstring(book.read("xl/sharedStrings.xml"))
             shared = [_text(x) for x in root.findall("m:si", _NS)]
         dates = _date_styles(book)
-        sheet = ET.fromstring(book.read(_first_sheet(book)))
+        workbook = ET.fromstring(book.read("xl/workbook.xml"))
+        epoch = _epoch(workbook)
+        sheet = ET.fromstring(book.read(_first_sheet(book, workbook)))
 
     def value(cell: ET.Element) -> str | None:
         kind, stored = cell.get("t", "n"), cell.findtext("m:v", None, _NS)
@@ -87,10 +98,12 @@ def sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
             return shared[int(stored)] or None
         if kind == "b":
             return "True" if stored == "1" else "False"
+        if kind == "d":
+            return dt.datetime.fromisoformat(stored).strftime("%Y-%m-%d %H:%M:%S")
         if kind != "n":
             return stored
         if int(cell.get("s", 0)) in dates:
-            moment = _EPOCH + dt.timedelta(seconds=round(float(stored) * 86400))
+            moment = epoch + dt.timedelta(seconds=round(float(stored) * 86400))
             return moment.strftime("%Y-%m-%d %H:%M:%S")
         return format(Decimal(repr(float(stored))).normalize(), "f")
 
@@ -131,15 +144,28 @@ def parse_workbooks(files: DataFrame) -> DataFrame:
                         ).mapInArrow(_read, WORKBOOK_ROWS)
 
 
+def _files(files: DataFrame, root: str | None) -> DataFrame:
+    path = F.regexp_replace("path", "^file:/*", "/")
+    if root:
+        path = F.replace(path, F.lit(root.rstrip("/") + "/"), F.lit(""))
+    return files.select(path.alias("path"), F.col("modificationTime").alias("arrived"), "content")
+
+
 def read_workbooks(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
     """Sheet rows of every ``.xlsx`` file under ``location`` (recursively).
 
     With ``root``, such as the landing folder's parent, ``path`` starts below
     it, so names stay the same wherever the files are mounted."""
-    path = F.regexp_replace("path", "^file:/*", "/")
-    if root:
-        path = F.replace(path, F.lit(root.rstrip("/") + "/"), F.lit(""))
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
-             .option("recursiveFileLookup", "true").load(location))
-    return parse_workbooks(files.select(path.alias("path"), F.col("modificationTime").alias("arrived"),
-                                        "content"))
+    return parse_workbooks(_files(
+        spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+        .option("recursiveFileLookup", "true").load(location), root))
+
+
+def stream_workbooks(spark: SparkSession, location: str, root: str | None = None,
+                     files_per_batch: int = 1000) -> DataFrame:
+    """A stream of the ``.xlsx`` files that land under ``location``: ``path``
+    (below ``root``), ``arrived`` and ``content``."""
+    return _files(
+        spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("pathGlobFilter", "*.xlsx")
+        .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", str(files_per_batch))
+        .load(location), root)

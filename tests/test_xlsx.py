@@ -7,17 +7,17 @@ import io
 import os
 import zipfile
 
-from stockflow.sources.xlsx import parse_workbooks, read_workbooks
+from stockflow.sources.xlsx import parse_workbooks, read_workbooks, sheet_rows
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 
-def workbook(rows: str) -> bytes:
+def workbook(rows: str, settings: str = "") -> bytes:
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w") as book:
-        book.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>'
+        book.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{REL}">{settings}<sheets>'
                       '<sheet name="B" sheetId="2" r:id="r2"/><sheet name="A" sheetId="1" r:id="r1"/>'
                       '</sheets></workbook>')
         book.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{PACKAGE}">'
@@ -64,3 +64,12 @@ def test_files_in_a_folder(spark, scratch):
         file.write(GOOD)
     got = read_workbooks(spark, os.path.join(scratch, "in"), root=scratch).collect()
     assert [(r.path, r.row_no, r.cells) for r in got] == [("in/one.xlsx", *x) for x in EXPECTED]
+
+
+def test_dates_of_other_kinds():
+    cells = ('<row r="1"><c s="1"><v>43538.25</v></c><c t="d"><v>2023-03-15T00:00:00</v></c>'
+             '<c t="d"><v>2023-03-15</v></c><c t="d"><v>2023-03-15T13:30:00.000Z</v></c></row>')
+    expected = ["2023-03-15 00:00:00", "2023-03-15 00:00:00", "2023-03-15 13:30:00"]
+    for settings, first in (('<workbookPr date1904="1"/>', "2023-03-15 06:00:00"),
+                            ('<workbookPr date1904="0"/>', "2019-03-14 06:00:00")):
+        assert [*sheet_rows(workbook(cells, settings))] == [(1, [first, *expected])]
