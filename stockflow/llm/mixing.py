@@ -104,7 +104,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), id_col: s
     No source is taken more than three times over. Returns two tables:
 
     * the mixture, a row per piece of a document: all columns of ``docs``,
-      ``shard``, ``slot`` (the block's place there), ``first_word``,
+      ``shard``, ``slot`` (the block's place there), ``place`` (words of the
+      block before the piece), ``first_word`` (words of the document before it),
       ``n_words``, ``ends`` (no word of the document follows), and the piece's
       own text if ``texts`` is set (else the text column is left out);
     * the sources: ``source``, ``source_size`` and ``target`` in words.
@@ -123,7 +124,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), id_col: s
     equal mixtures.
     """
     spark = docs.sparkSession
-    added = ["shard", "slot", "first_word", "n_words", "ends"]
+    added = ["shard", "slot", "place", "first_word", "n_words", "ends"]
     whole = (docs.drop(*[c for c in added if c not in (id_col, text_col, source_col)])
              .withColumns({"_size": word_count(F.col(text_col)),
                            "_row": F.monotonically_increasing_id()}))
@@ -178,7 +179,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), id_col: s
     def piece(block: Column) -> Column:
         start = F.greatest(block * block_words, F.col("_start")) - F.col("_start")
         end = F.least((block + 1) * block_words - F.col("_start"), F.col("_size"))
-        return F.struct(block.alias("block"), start.alias("first_word"),
+        place = F.greatest(F.col("_start") - block * block_words, F.lit(0))
+        return F.struct(block.alias("block"), place.alias("place"), start.alias("first_word"),
                         (end - start).alias("n_words"), (end == F.col("_size")).alias("ends"))
 
     covers = F.sequence(F.floor(F.col("_start") / block_words),
@@ -187,7 +189,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), id_col: s
     # Both sides grow with the corpus, which Spark can't tell of the slots.
     taken = pieces.join(drawn.hint("merge"), F.col("_from").eqNullSafe(F.col("_source"))
                         & (F.col("_piece.block") == F.col("_slot.block")))
-    uses = F.struct("shard", "_slot.slot", "_piece.first_word", "_piece.n_words", "_piece.ends")
+    uses = F.struct("shard", "_slot.slot", "_piece.place", "_piece.first_word", "_piece.n_words", "_piece.ends")
     # A document has at most three uses of each of its blocks, so its text moves
     # once and is cut where it arrives.
     taken = taken.groupBy("_row").agg(F.collect_list(uses).alias("_uses"))

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,12 +23,13 @@ from stockflow.llm.storage import stored
 from stockflow.llm.wordcodes import IS_SPACE, mix, text_bytes, word_codes
 
 DEPTH = 5
-# A state's context makes up at least this share of all training symbols, and
-# a word looked up in memory this share of all tokens. So there are at most
-# five million of either, however large the corpus.
+# A word that is looked up in memory makes up at least this share of all tokens, so
+# there are at most five million. All others meet their counts in a join.
 LEAST_SHARE = 2e-7
-GAIN = 12.0        # least log-likelihood gain (nats) of a state over its parent
-SMOOTHING = 8.0    # weight of the parent's distribution, in observations
+#: About as many edges of the tree are in memory at a time.
+MOST_EDGES = 10_000_000
+GAIN = 4.0        # least log-likelihood gain (nats) of a state over its parent
+KINDS_BITS = 9     # up to 256 symbols follow a context
 _END, _SPACE = 10, 32
 _CACHE = 4_000_000
 END_TOKEN = int(mix(np.array([_END], np.uint64)).view(np.int64)[0])
@@ -119,17 +120,21 @@ class Model:
     words: tuple[np.ndarray, np.ndarray]
     edges: list[tuple[np.ndarray, np.ndarray]]
     states: list[tuple[np.ndarray, np.ndarray]]
+    part: int = 0
+    parts: int = 1
 
     def log_probabilities(self, keys: np.ndarray) -> np.ndarray:
         """log10 of the chance of each key's symbol after its context: from the
-        root to the longest state, each state's counts smoothed by the last."""
+        root to the longest state. Each state's counts are smoothed by the last
+        one's chances, which weigh as much as different symbols follow it."""
         p = np.full(len(keys), 1 / 256)
+        own = _nearest(keys) % self.parts == self.part
         for depth, (edges, states) in enumerate(zip(self.edges, self.states, strict=True)):
             known = keys & _mask(depth)
-            total = _looked_up(states, known & ((1 << 8 * DEPTH) - 1))
-            p = np.where(total > 0, (_looked_up(edges, known) + SMOOTHING * p)
-                         / (total + SMOOTHING), p)
-        return np.log10(p)
+            state = _looked_up(states, known & ((1 << 8 * DEPTH) - 1))
+            total, kinds = state >> KINDS_BITS, state & ((1 << KINDS_BITS) - 1)
+            p = np.where(total > 0, (_looked_up(edges, known) + kinds * p) / (total + kinds).clip(1), p)
+        return np.where(own, np.log10(p), 0)
 
 
 def _mask(depth: int) -> int:
@@ -137,6 +142,11 @@ def _mask(depth: int) -> int:
     return ((1 << 8 * (depth + 1)) - 1) << 8 * (DEPTH - depth)
 
 
+def _nearest(keys):
+    """The two symbols before a key's own, by which large trees are split."""
+    return (keys >> 8 * (DEPTH - 2)) & 0xFFFF
+
+
 def _looked_up(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> np.ndarray:
     known, values = table
     if not len(known):
@@ -151,19 +161,18 @@ def _sorted(rows: pa.Table, key: str, value: str) -> tuple[np.ndarray, np.ndarra
 
 
 def grown_tree(symbols: DataFrame) -> DataFrame:
-    """The tree's edges ``(depth, key, n, context, total)`` from the counts
-    ``(key, n)`` of symbols in their longest contexts."""
+    """The tree's edges ``(depth, key, n, context, state)`` from the counts
+    ``(key, n)`` of symbols in their longest contexts. ``state`` holds the
+    context's total and, in its last bits, how many symbols follow it."""
     levels = F.array(*[F.struct(F.lit(d).alias("depth"),
                                 F.col("key").bitwiseAND(F.lit(_mask(d))).alias("key"))
                        for d in range(DEPTH + 1)])
     edges = (symbols.groupBy("key").agg(F.sum("n").alias("n")).select(F.explode(levels).alias("x"), "n").groupBy("x.depth", "x.key")
              .agg(F.sum("n").alias("n"))
              .withColumn("context", F.col("key").bitwiseAND(F.lit((1 << 8 * DEPTH) - 1))))
-    totals = edges.groupBy("depth", "context").agg(F.sum("n").alias("total"))
-    size = totals.where("depth = 0").select(F.col("total").alias("size"))
-    often = totals.crossJoin(F.broadcast(size)).where(
-        F.col("total") >= LEAST_SHARE * F.col("size")).drop("size")
-    edges = stored(edges.join(often, ["depth", "context"]), "suffix-tree")
+    totals = edges.groupBy("depth", "context").agg(F.sum("n").alias("total"),
+                                                   F.count(F.lit(1)).alias("kinds"))
+    edges = stored(edges.join(totals, ["depth", "context"]), "suffix-tree")
 
     shorter = F.lit(0)
     for d in range(1, DEPTH + 1):
@@ -177,14 +186,14 @@ def grown_tree(symbols: DataFrame) -> DataFrame:
               .groupBy("depth", "context").agg(gain.alias("gain")).where(F.col("gain") >= GAIN)
               .select("depth", "context").union(edges.where("depth = 0")
                                                 .select("depth", "context").distinct()))
-    return edges.join(states, ["depth", "context"])
+    state = F.shiftleft("total", KINDS_BITS).bitwiseOR(F.col("kinds")).alias("state")
+    return edges.join(states, ["depth", "context"]).select("depth", "key", "n", "context", state)
 
 
 def _scored(model: Callable[[], Model]) -> Callable:
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each text, and one for each of its rare words."""
         m = model()
-        row = TaskContext.get().partitionId() << 40
         seen, chances = np.zeros(0, np.int64), np.zeros(0)
         known_words, counts = m.words
         size = m.tokens + m.distinct + 1
@@ -205,6 +214,16 @@ def _scored(model: Callable[[], Model]) -> Callable:
                     seen = both[order]
                     at = np.searchsorted(seen, distinct)
                 scores = np.add.reduceat(chances[at][which], begins[:-1])
+                rows = batch.column(3).slice(done, len(block)).to_numpy()
+                if m.part:      # the first part of the tree brings all but the score
+                    nothing = np.zeros(len(block), np.int64)
+                    yield pa.RecordBatch.from_pydict({
+                        "row": rows, "word": pa.nulls(len(block), pa.int64()),
+                        "id": pa.nulls(len(block), pa.int64()),
+                        "trained": pa.nulls(len(block), pa.bool_()), "n_tokens": nothing,
+                        "n_known": nothing, "base_score": np.zeros(len(block)), "score": scores})
+                    done += len(block)
+                    continue
 
                 words = word_codes(data, starts, lower=True)
                 codes, sizes = words.codes.view(np.int64), np.diff(words.bounds)
@@ -214,7 +233,6 @@ def _scored(model: Callable[[], Model]) -> Callable:
                 common = c > 0
                 base = np.bincount(text[common], np.log10((c[common] + 1) / size), len(block))
                 known = np.bincount(text[common], minlength=len(block)) + (ends > 0)
-                rows = row + np.arange(len(block))
                 rare = ~common
                 yield pa.RecordBatch.from_pydict({
                     "row": np.append(rows, rows[text[rare]]),
@@ -228,7 +246,6 @@ def _scored(model: Callable[[], Model]) -> Callable:
                     "base_score": np.append(base + np.log10((ends + 1) / size),
                                             np.zeros(rare.sum())),
                     "score": np.append(scores, np.zeros(rare.sum()))})
-                row += len(block)
                 done += len(block)
     return score
 
@@ -242,9 +259,12 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id",
     ``base_score`` (log10 probability by word counts with one added to each)
     and ``score`` (log10 probability by the suffix tree).
 
-    Frequent words and the tree's states fit in memory by their definition;
-    all other words meet their counts in a join. Counts are sums per task
-    first, so no word or context is a hot key.
+    Every context that tells enough is a state, so the tree grows with the
+    training texts. A tree that is too large for a task's memory is split by the two
+    nearest symbols of its contexts. Each part then scores the symbols after
+    them in all texts, and the sum over the parts is the text's score. Frequent
+    words fit in memory by their definition; all others meet their counts in a
+    join, which Spark splits where a word is frequent in scored texts only.
 
     A null text is empty: one token, the end. A null in ``train`` counts as
     false. Repeated rows and ids each get their own row. Without training rows
@@ -258,17 +278,25 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id",
     words = stored(counts.where("is_word").groupBy("key").agg(F.sum("n").alias("n")),
                    "suffix-tree")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    tree = grown_tree(counts.where("not is_word").select("key", "n")).toArrow()
+    tree = stored(grown_tree(counts.where("not is_word").select("key", "n")), "suffix-tree")
+    parts = 1 + tree.count() // MOST_EDGES
+    near = F.shiftright("key", 8 * (DEPTH - 2)).bitwiseAND(F.lit(0xFFFF))
     frequent = words.where((F.col("n") >= LEAST_SHARE * tokens) | (F.col("key") == END_TOKEN))
-    levels = [tree.filter(pc.equal(tree["depth"], d)) for d in range(DEPTH + 1)]
-    model = spark.sparkContext.broadcast(Model(
-        tokens, distinct, _sorted(frequent.toArrow(), "key", "n"),
-        [_sorted(x, "key", "n") for x in levels], [_sorted(x, "context", "total") for x in levels]))
-
-    found = given.select("id", "text", "trained").mapInArrow(
-        _scored(lambda: model.value),
-        "row long, word long, id long, trained boolean, n_tokens long, n_known long, "
-        "base_score double, score double")
+    frequent = _sorted(frequent.toArrow(), "key", "n")
+
+    def scored_by(part: int) -> DataFrame:
+        # Contexts of fewer than two symbols lead to those of every part.
+        own = tree.where((F.col("depth") < 2) | (near % parts == part)).toArrow()
+        levels = [own.filter(pc.equal(own["depth"], d)) for d in range(DEPTH + 1)]
+        model = spark.sparkContext.broadcast(Model(
+            tokens, distinct, frequent, [_sorted(x, "key", "n") for x in levels],
+            [_sorted(x, "context", "state") for x in levels], part, parts))
+        return given.select("id", "text", "trained", F.monotonically_increasing_id().alias("row")).mapInArrow(
+            _scored(lambda: model.value),
+            "row long, word long, id long, trained boolean, n_tokens long, n_known long, "
+            "base_score double, score double")
+
+    found = reduce(DataFrame.union, map(scored_by, range(parts)))
     is_text = F.col("n_tokens") > 0
     rare = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(tokens + distinct + 1)))
     return (found.join(words.withColumnRenamed("key", "word"), "word", "left")
@@ -278,6 +306,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id",
                 F.sum(F.when(is_text, F.col("n_known")).otherwise(F.col("n").isNotNull().cast("long")))
                 .alias("n_known"),
                 F.lit(tokens).cast("long").alias("train_tokens"),
-                F.sum(F.when(is_text, F.col("base_score")).otherwise(rare)).alias("base_score"),
+                F.sum(F.when(is_text, F.col("base_score")).when(F.col("word").isNotNull(), rare))
+                .alias("base_score"),
                 F.sum("score").alias("score"))
             .drop("row"))

@@ -77,5 +77,51 @@ def test_pipeline_packs_the_mixture_in_its_order(spark):
     pieces = corpus_pipeline.pack_sequences(spark, mixture, "").collect()
     got = [r.doc_id for r in sorted(pieces, key=lambda r: (r.sequence_id, r.offset)) if r.start == 0]
     assert got == [r.doc_id for r in sorted(mixture.collect(), key=lambda r: (
-        r.shard, r.slot, r.first_word, r.doc_id))]
+        r.shard, r.slot, r.place))]
     assert max(len(r.text.split()) for r in mixture.collect()) == 700
+
+
+def test_parts_lie_in_a_block_as_in_the_source(spark):
+    import corpus_pipeline
+
+    rng = random.Random(3)
+    sizes = [rng.randrange(1, 4000) for _ in range(60)]
+    # Every word is its place in the document.
+    docs = spark.createDataFrame([(i, " ".join(map(str, range(n))), "en", "a", 0) for i, n in enumerate(sizes)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    blocks: dict = {}
+    for r in corpus_pipeline.mix_by_weight(spark, docs, "").collect():
+        words = r.text.split()
+        blocks.setdefault((r.shard, r.slot), []).append((r.place, int(words[0]), len(words), r.ends))
+    tails = 0
+    for parts in blocks.values():
+        parts.sort()
+        for i, (place, first_word, words, ends) in enumerate(parts):
+            assert place == sum(x[2] for x in parts[:i])
+            assert first_word == 0 or place == 0                # a document's later part opens its block
+            assert ends or place + words == corpus_pipeline.MIXED_WORDS     # an unfinished one fills it
+            tails += first_word > 0
+    assert tails > 20
+
+
+def test_whole_pipeline_on_odd_rows(spark, tmp_path):
+    import corpus_pipeline
+
+    rng = random.Random(2)
+    prose = [" ".join(f"w{rng.randrange(900)}" for _ in range(120)) for _ in range(12)]
+    # The credential is made up for the test.
+    texts = [*prose, prose[0], prose[1] + " end", None, "", "short", "again " * 400,
+             prose[2][::-1] + " password=Qwe4rty5Uio7 x"]
+    rows = [(i, t, "en", "ab"[i % 2], len(t or "")) for i, t in enumerate(texts)]
+    rows += [(None, prose[3][::-1], None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    good = corpus_pipeline.keep_good_texts(spark, docs, "").cache()
+    assert {r.doc_id for r in good.collect()} == {*range(14), 18, None}
+    single = corpus_pipeline.drop_near_duplicates(spark, good, "").cache()
+    assert {r.doc_id for r in single.collect()} == {*range(12), 18, None}
+    hidden = {r.doc_id: r for r in corpus_pipeline.hide_secrets(spark, single, "").collect()}
+    assert "password=<SECRET> x" in hidden[18].text and hidden[18].n_chars == len(hidden[18].text)
+    assert all(hidden[i].text == prose[i] for i in range(12))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in packed} <= set(hidden) and len(packed) > 5
