@@ -23,22 +23,26 @@ SEQUENCE_TOKENS = 2048
 #: A sequence holds about this many words of English.
 MIXED_WORDS = SEQUENCE_TOKENS * 3 // 4
 #: Where a part of a document lies in the mixture.
-PLACE = ("shard", "slot", "first_word", "doc_id")
+PLACE = ("shard", "slot", "place")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts that are too short or repeat themselves too much."""
+    """Drop texts that are too short or repeat themselves too much. A null or empty
+    text is too short. Repeated rows and ids are judged one by one."""
     return repetition_rules(docs).where("quality.kept").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that shares most five-word shingles."""
+    """Keep one document of each group that shares most five-word shingles. Texts
+    without words are like no other and stay. Rows that share an id stay or go
+    together, and rows without an id stay."""
     copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mask credentials; the documents stay."""
+    """Mask credentials; the documents stay. Null texts stay null, and every row is
+    searched, whether its id is null or repeated."""
     masked = mask_secrets(docs)
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
@@ -46,15 +50,16 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Draw blocks so that sources have their target shares of all words. A
     row is a part of a document, with its place in the output shards and
-    whether the document ends there."""
+    whether the document ends there. Texts without words are in no block;
+    repeated rows are drawn like others."""
     mixture, _ = mix_sources(docs, block_words=MIXED_WORDS)
     mixture = mixture.withColumn("n_chars", F.length("text").cast("long"))
-    return mixture.select(*docs.columns, "shard", "slot", "first_word", "ends")
+    return mixture.select(*docs.columns, *PLACE, "ends")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenize all texts in the order of the mixture and cut them into
-    sequences of 2048 tokens."""
+    sequences of 2048 tokens. Every row is packed, a null or empty text as its end."""
     return pack_texts(docs, length=SEQUENCE_TOKENS, end_col="ends", order=PLACE)
 
 
