@@ -27,7 +27,7 @@ DEPTH = 5
 # there are at most five million. All others meet their counts in a join.
 LEAST_SHARE = 2e-7
 #: About as many edges of the tree are in memory at a time.
-MOST_EDGES = 10_000_000
+MOST_EDGES = 4_000_000
 GAIN = 4.0        # least log-likelihood gain (nats) of a state over its parent
 KINDS_BITS = 9     # up to 256 symbols follow a context
 _END, _SPACE = 10, 32
