@@ -17,7 +17,7 @@ from stockflow.operators.summaries import (
     update_item_sketches,
     update_summary,
 )
-from stockflow.plans import dashboards, maintenance, stock
+from stockflow.plans import dashboards, maintenance, planning, stock
 from stockflow.schemas import ISSUES
 from stockflow.sources.tables import ledger
 from stockflow.streaming.progress import follow_work_orders, work_order_progress
@@ -26,7 +26,8 @@ from tests.helpers import assert_same_rows, reference_sql
 CASES = [("stock_ageing", stock.stock_ageing), ("stockouts", stock.stockouts),
          ("line_upkeep_by_month", maintenance.line_upkeep_by_month),
          ("search_past_jobs", maintenance.search_past_jobs),
-         ("dashboard_summary", dashboards.dashboard_summary)]
+         ("dashboard_summary", dashboards.dashboard_summary),
+         ("annual_purchase_plan", planning.annual_purchase_plan)]
 
 
 @pytest.mark.parametrize("name,job", CASES, ids=[c[0] for c in CASES])
