@@ -45,9 +45,15 @@ def day_first_date(c: str | Column) -> Column:
     return F.coalesce(day_first, iso).cast("date")
 
 
+def is_decimal(c: str | Column) -> Column:
+    """Whether trimmed text is a finite decimal, of any size; false for NULL."""
+    return F.coalesce(F.trim(_col(c)).rlike(DECIMAL_TEXT), F.lit(False))
+
+
 def read_decimal(c: str | Column, dtype: str = ANALYSIS_DECIMAL) -> Column:
     """Trimmed text read as a finite decimal, else NULL (``nan``, ``inf``,
-    decimal commas and non-ASCII digits included)."""
+    decimal commas and non-ASCII digits included). So is a number that
+    ``dtype`` can't hold, by default one of 20 digits before the point or more."""
     t = F.trim(_col(c))
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast(dtype))
 

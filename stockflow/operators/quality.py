@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from stockflow.functions.parsing import (
     day_first_date,
     is_blank_code,
+    is_decimal,
     month_label,
-    read_decimal,
     strict_date,
 )
 from stockflow.operators.dashboard import with_blank_location
@@ -48,7 +48,7 @@ def ledger_quality(ledger: DataFrame, kind: str) -> DataFrame:
     groups = copy_groups(
         ledger, strict_date(date_col).isNull().alias("sin_fecha_estricta"),
         day_first_date(date_col).isNull().alias("sin_fecha"),
-        read_decimal("cantidad").isNull().alias("cantidad_invalida"),
+        (~is_decimal("cantidad")).alias("cantidad_invalida"),
         is_blank_code("codigo").alias("codigo_vacio"))
     n = F.col("copias")
 

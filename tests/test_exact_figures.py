@@ -56,3 +56,13 @@ def test_reports_keep_empty_text(spark, scratch):
     table = spark.createDataFrame(rows, "a string, b string")
     assert [tuple(r) for r in export_report(table, f"{scratch}/r").collect()] == rows
     assert spark.read.csv(f"{scratch}/r", header=True, multiLine=True, escape='"').count() == 2
+
+
+def test_large_numbers_are_readable(spark):
+    from stockflow.functions.parsing import is_decimal, read_decimal
+
+    texts = ["1e25", "1" + "0" * 20, " 2.5 ", "1,5", "nan", "", None, "99999999999999999999"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = rows.select(is_decimal("t"), read_decimal("t").isNotNull()).collect()
+    assert [r[0] for r in got] == [True, True, True, False, False, False, False, True]
+    assert [r[1] for r in got] == [False, False, True, False, False, False, False, True]

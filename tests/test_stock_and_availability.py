@@ -78,3 +78,17 @@ def test_availability_of_overlapping_stops(spark):
     assert got[1, 2024].paradas == 4 and got[1, 2024].horas_parada == pytest.approx(43.92)
     assert got[1, 2024].cumple and got[1, 2023].horas_parada == 12
     assert got[2, 2022].disponibilidad == pytest.approx(100 * 364 / 365)
+
+
+def test_stops_last_equally_long_in_every_time_zone(spark):
+    # The clocks of New York change during this stop.
+    rows = [(1, datetime(2024, 3, 10, 0), datetime(2024, 3, 10, 6, 0, 0, 500_000))]
+    unplanned = spark.createDataFrame(rows, "fk_asset long, reported_at timestamp_ntz, closed_at timestamp_ntz")
+    assets = spark.createDataFrame([(1, "P-1")], "id long, code string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        hours = asset_availability(unplanned, assets).first().horas_parada
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert hours == pytest.approx(6 + 0.5 / 3600, abs=1e-9)
