@@ -16,7 +16,7 @@ from stockflow.llm.secrets import find_secrets
 from stockflow.llm.sharding import shuffle_into_shards
 from stockflow.llm.storage import stored
 from stockflow.llm.suffix_tree import score_texts
-from stockflow.llm.urls import UrlRule, judge_urls, unwanted
+from stockflow.llm.urls import UNWANTED, UrlRule, judge_urls
 from stockflow.sources.tables import read_table
 
 
@@ -86,10 +86,8 @@ def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to keep each page, going by its url. Where no rule fits, pages
     of spam, gambling, advertising and tracking are blocked."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    verdict = F.when(F.col("rule").isNull() & unwanted(F.col("host"), F.col("path")), "block"
-                     ).otherwise(F.col("verdict"))
-    return judge_urls(pages, PAGE_RULES).select("page_id", "host", "path", "rule",
-                                                verdict.alias("verdict"))
+    return judge_urls(pages, PAGE_RULES, general=UNWANTED).select(
+        "page_id", "host", "path", "rule", "verdict")
 
 
 def licences_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.llm.storage import small_table
+
 TOKEN = r"[A-Za-z0-9]+"
 
 
@@ -44,6 +46,20 @@ COMMON_RULES = (
     UrlRule("block", "*/tracking/"),
 )
 
+@dataclass(frozen=True)
+class HostWord:
+    """``allow`` or ``block`` urls whose host has ``pattern`` as a whole word."""
+
+    verdict: str
+    pattern: str
+
+    def regex(self) -> str:
+        return rf"[^/]*(?<![A-Za-z0-9]){re.escape(self.pattern)}(?![A-Za-z0-9])"
+
+    def tokens(self) -> list[str]:
+        return [self.pattern]
+
+
 #: Words of host names that stand for spam, gambling, advertising or tracking.
 UNWANTED_HOST_WORDS = (
     "spam", "pills", "viagra", "cialis", "payday", "escort", "escorts", "warez",
@@ -54,17 +70,8 @@ UNWANTED_HOST_WORDS = (
 #: The same for folders of a path.
 UNWANTED_FOLDERS = ("ads", "adserver", "banner", "banners", "pixel", "tracking", "casino",
                     "gambling", "betting", "viagra")
-
-
-def unwanted(host: Column, path: Column) -> Column:
-    """Whether words of the host or folders of the path, each looked up in a
-    set, stand for spam, gambling, advertising or tracking."""
-    def among(found: Column, words: Sequence[str]) -> Column:
-        return F.arrays_overlap(found, F.array(*map(F.lit, words)))
-
-    folders = F.split(F.lower(F.regexp_extract(path, r"(?s)^(.*)/", 1)), "/")
-    return (among(F.split(host, "[^a-z0-9]+"), UNWANTED_HOST_WORDS)
-            | among(folders, UNWANTED_FOLDERS))
+UNWANTED = (*(HostWord("block", x) for x in UNWANTED_HOST_WORDS),
+            *(UrlRule("block", f"*/{x}/") for x in UNWANTED_FOLDERS))
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -76,7 +83,8 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.translate(host, upper, upper.lower()), path
 
 
-def rule_index(rules: Sequence[UrlRule], counts: dict[str, int]) -> dict[str | None, list[int]]:
+def rule_index(rules: Sequence[UrlRule | HostWord], counts: dict[str, int]
+               ) -> dict[str | None, list[int]]:
     """Rules by their rarest token, going by ``counts``; under None those that
     have no token to go by."""
     index: dict[str | None, list[int]] = {}
@@ -86,14 +94,36 @@ def rule_index(rules: Sequence[UrlRule], counts: dict[str, int]) -> dict[str | N
     return index
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], url_col: str = "url",
-               default: str = "allow") -> DataFrame:
+class RuleSet:
+    """Finds the rule that decides on a url. An expression is compiled when a
+    url first needs it."""
+
+    def __init__(self, rules: Sequence[UrlRule | HostWord], counts: dict[str, int]) -> None:
+        self.rules, self.index = list(rules), rule_index(rules, counts)
+        self.compiled: dict[int, re.Pattern] = {}
+
+    def _fits(self, number: int, url: str) -> bool:
+        if number not in self.compiled:
+            self.compiled[number] = re.compile(self.rules[number].regex(), re.DOTALL)
+        return self.compiled[number].match(url) is not None
+
+    def best(self, url: str) -> UrlRule | HostWord | None:
+        tokens = {None, *re.findall(TOKEN, url)} & self.index.keys()
+        fits = [i for t in tokens for i in self.index[t] if self._fits(i, url)]
+        number = min(fits, key=lambda i: (-len(self.rules[i].pattern), i), default=None)
+        return None if number is None else self.rules[number]
+
+
+def judge_urls(pages: DataFrame, rules: Sequence[UrlRule | HostWord], url_col: str = "url",
+               default: str = "allow", general: Sequence[UrlRule | HostWord] = ()) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` (the pattern that decides, or null) and
     ``verdict``.
 
     Of the rules that fit a url, the longest pattern decides, then the first.
-    Without one the verdict is ``default``. Each rule is filed under that of
-    its tokens which the fewest urls have; a url runs the regular expressions
+    Where none fits, the ``general`` rules give the verdict in the same way, but
+    ignore the case of the url and leave ``rule`` null. Where none of those fits
+    either, the verdict is ``default``. Each rule is filed under that of its
+    tokens which the fewest urls have; a url runs the regular expressions
     of only those rules that its own tokens lead to. The rules are a setting
     given by the caller, and every task gets them whole.
 
@@ -101,33 +131,25 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], url_col: str = "url",
     are judged one by one, so repeated rows stay. Input columns named as an
     added one are replaced. An empty table gives no rows.
     """
-    rules = list(rules)
     host, path = url_parts(F.col(url_col))
     parts = pages.withColumns({"host": host, "path": path})
-    wanted = sorted({t for r in rules for t in r.tokens()})
-    found = F.array_intersect(F.regexp_extract_all(F.concat("host", "path"), F.lit(TOKEN), F.lit(0)),
-                              F.array(*map(F.lit, wanted)).cast("array<string>"))
+    url = F.concat("host", "path")
+    tokens = [F.regexp_extract_all(x, F.lit(TOKEN), F.lit(0)) for x in (url, F.lower(url))]
+    wanted = {t for r in [*rules, *general] for t in r.tokens()}
     # At most one row for each token of the rules.
-    counts = {r.token: r["count"] for r in parts.select(F.explode(found).alias("token"))
-              .groupBy("token").count().collect()}
-    index = rule_index(rules, counts)
+    counts = {r.token: r["count"] for r in parts.select(F.explode(F.array_union(*tokens)).alias("token"))
+              .join(F.broadcast(small_table(pages.sparkSession, [[t] for t in sorted(wanted)], "token string")),
+                    "token").groupBy("token").count().collect()} if wanted else {}
+    own, others = RuleSet(rules, counts), RuleSet(general, counts)
 
     def decide(urls: pa.Array) -> pa.Array:
-        compiled = [re.compile(r.regex(), re.DOTALL) for r in rules]
         out = []
         for url in urls.to_pylist():
-            tokens = {None, *re.findall(TOKEN, url)}
-            fits = [i for t in tokens & index.keys() for i in index[t] if compiled[i].match(url)]
-            out.append(min(fits, key=lambda i: (-len(rules[i].pattern), i), default=None))
-        return pa.array(out, pa.int32())
-
-    number = F.arrow_udf(decide, "int").asNondeterministic()(F.concat("host", "path"))
-
-    def of_rule(values: list[str]) -> Column:
-        return F.get(F.array(*map(F.lit, values)).cast("array<string>"), F.col("_rule"))
-
-    return (parts.withColumn("_rule", number)
-            .withColumns({"rule": of_rule([r.pattern for r in rules]),
-                          "verdict": F.coalesce(of_rule([r.verdict for r in rules]),
-                                                F.lit(default))})
-            .drop("_rule"))
+            rule = own.best(url)
+            decides = rule or others.best(url.lower())
+            out.append({"rule": rule and rule.pattern, "verdict": decides.verdict if decides else default})
+        return pa.array(out, pa.struct([("rule", pa.string()), ("verdict", pa.string())]))
+
+    judged = F.arrow_udf(decide, "rule string, verdict string").asNondeterministic()(url)
+    return (parts.drop("rule", "verdict").withColumn("_judged", judged)
+            .select("*", "_judged.*").drop("_judged"))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import random
+import re
 
 from stockflow.llm.licences import TEXTS, find_licences
-from stockflow.llm.urls import COMMON_RULES, UrlRule, judge_urls
+from stockflow.llm.urls import COMMON_RULES, HostWord, UrlRule, judge_urls
 
 
 def test_longest_rule_decides(spark):
@@ -126,3 +127,21 @@ def test_full_texts_with_usual_headings(spark):
                                   for i, t in enumerate(found)], "doc_id string, text string")
     got = sorted((r.doc_id, r.licence) for r in find_licences(docs).collect() if r.whole)
     assert got == sorted((f"{x} {i}", x) for x, found in texts.items() for i in range(len(found)))
+
+
+def test_many_rules_equal_a_scan_of_all(spark):
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(3000)]
+    rules = [UrlRule(rng.choice(["allow", "block"]), f"{rng.choice(words)}.org/{rng.choice(words)}/")
+             for _ in range(20_000)]
+    urls = [f"http://{rng.choice(['', 'a.'])}{r.pattern}{rng.choice(['', 'x', 'W1/y'])}" for r in rng.sample(rules, 150)]
+    urls += [f"http://{w}.net/A/Casino/{w}" for w in words[:20]] + ["http://free-BETS.com/", "http://alphabets.com/"]
+    general = [UrlRule("block", "*/casino/"), HostWord("block", "bets")]
+    compiled = [(r, re.compile(r.regex(), re.DOTALL)) for r in rules]
+    got = judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules, general=general).collect()
+    for r in got:
+        fits = [x for x, expression in compiled if expression.match(r.host + r.path)]
+        best = max(fits, key=lambda x: len(x.pattern), default=None)
+        blocked = "/casino/" in r.url.lower() or "-bets." in r.url.lower()
+        assert r.rule == (best and best.pattern)
+        assert r.verdict == (best.verdict if best else "block" if blocked else "allow")
