@@ -29,8 +29,10 @@ def list_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_columns(spark: SparkSession, data_dir: str,
                  spec: tuple[tuple[str, bool], ...] = (("proveedor", True),)) -> DataFrame:
     """The receipts ledger sorted by a grid header (supplier by default)."""
-    sorted_rows = B.sort_columns(ledger(spark, data_dir, "ingresos"), spec)
-    return sorted_rows.select("id", *[c for c, _ in spec if c != "id"], "posicion")
+    columns = ["id", *[c for c, _ in spec if c != "id"]]
+    # Only these columns take part in the sort.
+    return B.sort_columns(ledger(spark, data_dir, "ingresos").select(*columns), spec).select(
+        *columns, "posicion")
 
 
 def page_rows(spark: SparkSession, data_dir: str, page: int = 2,
