@@ -49,13 +49,17 @@ _CREDENTIAL_NAME = re.compile(
 _HARMLESS_FORM = re.compile(
     r"[0-9+/_.=~:-]+|(?!.*[A-Za-z0-9]{20})/*(?:[\w-]+\.)+[a-z]{2,}(?:/.*)?"
     r"|(?:[-_./:;]?[A-Z]?[a-z]++)++", re.DOTALL)
-_DIGEST_NAME = re.compile(r"(?:sha-?\d*|md5|commit|revision|checksum|integrity|digest)\W*$")
+_DIGEST_WORD = r"(?:\bsha-?\d*|\bmd5|commit|revision|checksum|integrity|digest)"
+_DIGEST_NAMED = re.compile(_DIGEST_WORD + r"\W*$")
+_DIGEST_NEAR = re.compile(_DIGEST_WORD)
 _NEAR = 40   # characters on either side whose words count as neighbours
 _TELLING = 8   # shorter values may also be ordinary words elsewhere in the text
 
+#: What the forest sees of a candidate.
 FEATURES = ["length", "transitions", "dictionary", "digits", "variety", "harmless_path",
-            "credential_word", "assigned", "quoted", "placeholder", "named", "known_format",
-            "harmless_form"]
+            "credential_word", "digest_word", "assigned", "quoted"]
+#: What can settle a candidate where no findings are labelled. The forest sees none of it.
+CUES = ["known_format", "placeholder", "named", "harmless_form"]
 # A word is in the dictionary if it makes up this share of all words, so the
 # dictionary has at most 100,000 words.
 _DICTIONARY_SHARE = 1e-5
@@ -116,7 +120,7 @@ def _described(statistics: Callable[[], tuple[np.ndarray, frozenset]]) -> Callab
             return [int(c) in dictionary for c in codes.view(np.int64)]
 
         for batch in batches:
-            rows: dict[str, list] = {k: [] for k in ("row", "start", "value", "features")}
+            rows: dict[str, list] = {k: [] for k in ("row", "start", "value", "features", "cues")}
             for row, (text, path) in enumerate(zip(batch.column(1).to_pylist(),
                                                    batch.column(2).to_pylist(), strict=True)):
                 for start, end in candidate_spans(text or ""):
@@ -140,23 +144,26 @@ def _described(statistics: Callable[[], tuple[np.ndarray, frozenset]]) -> Callab
                         len(set(value)) / min(len(value), 40),
                         any(x in (path or "").lower() for x in HARMLESS_PATHS),
                         any(x in around for x in CREDENTIAL_WORDS),
-                        before.rstrip("\"' ")[-1:] in ("=", ":"), before[-1:] in ("'", '"'),
-                        placeholder and not block, named,
+                        bool(_DIGEST_NEAR.search(around)),
+                        before.rstrip("\"' ")[-1:] in ("=", ":"), before[-1:] in ("'", '"')])
+                    rows["cues"].append([
                         block or not placeholder and bool(_KNOWN_FORMAT.search(value)),
-                        bool(_HARMLESS_FORM.fullmatch(value) or _DIGEST_NAME.search(before))])
+                        placeholder and not block, named,
+                        bool(_HARMLESS_FORM.fullmatch(value) or _DIGEST_NAMED.search(before))])
             taken = pa.array(rows.pop("row"), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(taken), pa.array(rows["start"], pa.int64()),
                  pa.array(rows["value"], pa.string()),
-                 pa.array(rows["features"], pa.list_(pa.float64()))],
-                ["id", "start", "value", "features"])
+                 pa.array(rows["features"], pa.list_(pa.float64())),
+                 pa.array(rows["cues"], pa.list_(pa.bool_()))],
+                ["id", "start", "value", "features", "cues"])
     return describe
 
 
 def describe_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         path_col: str | None = "source") -> DataFrame:
-    """Candidates ``(id, start, value, features)`` in the texts, described by
-    :data:`FEATURES`. How usual transitions between characters are, and which
+    """Candidates ``(id, start, value, features, cues)`` in the texts, described
+    by :data:`FEATURES` and :data:`CUES`. How usual transitions between characters are, and which
     words are in the dictionary, comes from all texts."""
     counts = (docs.select(text_col).mapInArrow(_statistics, "is_word boolean, key long, n long")
               .groupBy("is_word", "key").agg(F.sum("n").alias("n")))
@@ -175,7 +182,8 @@ def describe_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), path.alias("path")
                        ).mapInArrow(_described(lambda: shared.value),
                                     f"id {docs.schema[id_col].dataType.simpleString()}, "
-                                    "start long, value string, features array<double>")
+                                    "start long, value string, features array<double>, "
+                                    "cues array<boolean>")
 
 
 def labelled_by_context(candidates: DataFrame) -> DataFrame:
@@ -186,9 +194,9 @@ def labelled_by_context(candidates: DataFrame) -> DataFrame:
     are numbers, addresses, words and digests without such a name. Others get
     null.
     """
-    has = {name: F.col("features")[i] == 1 for i, name in enumerate(FEATURES)}
-    digits = F.col("features")[FEATURES.index("digits")] > 0
-    telling = has["quoted"] | (digits & ~has["harmless_form"])
+    has = {name: F.col("cues")[i] for i, name in enumerate(CUES)}
+    seen = {name: F.col("features")[i] > 0 for i, name in enumerate(FEATURES)}
+    telling = seen["quoted"] | (seen["digits"] & ~has["harmless_form"])
     return candidates.withColumn(
         "label", F.when(has["known_format"], 1.0)
         .when(has["placeholder"] | (has["harmless_form"] & ~has["named"]), 0.0)
@@ -203,14 +211,15 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str
     Returns a row per candidate: the document's id, ``start`` (characters
     before it), ``value``, ``probability`` and ``secret``. A random forest
     judges the length, how usual the transitions between characters are, the
-    share of dictionary words, the path and the words around.
+    share of dictionary words, the path and the words around. It decides on all
+    candidates but keys of a known format, which are secrets.
 
     ``labelled`` holds earlier findings as ``features`` (as
     :func:`describe_candidates` gives them) and ``label`` (1 or 0). Without
-    it, findings that their context settles serve as labels, and the forest
-    judges the others. It learns from at most ``training_rows`` of each label, drawn by hash. If one label
-    is missing there is nothing to learn, and only candidates labelled 1 by
-    their context count as secrets.
+    it, findings that their context settles serve as labels. The forest learns
+    from at most ``training_rows`` of each label, drawn by hash. If one label
+    is missing there is nothing to learn, and candidates labelled 1 by their
+    context count as secrets.
 
     Null and blank texts have no candidates. Repeated rows and ids are searched
     one by one. An empty table gives no rows.
@@ -226,9 +235,8 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str
         forest = RandomForestClassifier(featuresCol="vector", numTrees=20, maxDepth=6, seed=seed
                                         ).fit(training)
         judged = forest.transform(found.withColumn("vector", array_to_vector("features")))
-        judged = judged.withColumn("probability", vector_to_array("probability")[1])
-        if labelled is None:
-            judged = judged.withColumn("probability", F.coalesce("label", "probability"))
+        judged = judged.withColumn("probability", F.when(F.col("cues")[CUES.index("known_format")], 1.0)
+                                   .otherwise(vector_to_array("probability")[1]))
     else:
         judged = found.withColumn("probability", F.coalesce("label", F.lit(0.0)))
     return judged.select(F.col("id").alias(id_col), "start", "value", "probability",
