@@ -18,6 +18,7 @@ from stockflow.operators.imports import assign_row_ids, typed_ledger
 from stockflow.schemas import ISSUES, LEDGERS, RECEIPTS, LedgerKind
 from stockflow.session import run_folder
 from stockflow.sources import sheets
+from stockflow.sources.database_files import scan_database_files
 from stockflow.sources.fallback import scan_with_fallback
 from stockflow.sources.jdbc import jdbc_reader_from_conf
 from stockflow.sources.ledger_store import (
@@ -172,3 +173,9 @@ def typed_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receipts ledger with proper types, saved partitioned by year."""
     return _typed(spark, data_dir, LEDGERS["ingresos"])
+
+
+def office_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every issue line in the database files that single offices keep, and an
+    error message for each file that can't be read."""
+    return scan_database_files(read_table(spark, data_dir, "ledger_databases"), ISSUES)
