@@ -16,6 +16,7 @@ from stockflow.llm.storage import stored
 
 MISSED = 1e-4      # chance that a pair just at the threshold shares no bucket
 BUCKET_ROWS = 16   # vectors to a bucket, if they were spread evenly
+_PAIRS = 4_000_000   # cosines in memory at a time
 
 
 def hash_tables(vectors: int, cosine: float) -> tuple[int, int]:
@@ -67,19 +68,25 @@ def _compared(cosine: float) -> Callable:
             x = np.array(cell["vector"].combine_chunks().flatten(), np.float64).reshape(n, -1)
             x /= np.abs(x).max(1, keepdims=True)
             x /= np.sqrt((x * x).sum(1, keepdims=True))
-            near = x @ x.T >= cosine
-            np.fill_diagonal(near, False)
-            if cell["low"][0].as_py() != cell["high"][0].as_py():
-                near &= own[:, None] != own
-            a, b = np.nonzero(near)
-            if table and len(a):
-                codes = np.frombuffer(b"".join(cell["codes"].to_pylist()), np.uint32).reshape(n, -1)
-                for at in range(0, len(a), 100_000):
+            parted = cell["low"][0].as_py() != cell["high"][0].as_py()
+            codes = np.frombuffer(b"".join(cell["codes"].to_pylist()), np.uint32).reshape(n, -1)
+            links = np.zeros(n, np.int64)
+            packed = np.zeros((n, (n + 7) // 8), np.uint8)   # a bit for each pair
+            step = max(1, _PAIRS // n)
+            for first in range(0, n, step):
+                rows = np.arange(first, min(first + step, n))
+                near = x[first:first + step] @ x.T >= cosine
+                near[rows - first, rows] = False
+                if parted:
+                    near &= own[rows, None] != own
+                a, b = np.nonzero(near)
+                for at in range(0, len(a) if table else 0, 100_000):
                     i, j = a[at:at + 100_000], b[at:at + 100_000]
-                    seen = (codes[i, :table] == codes[j, :table]).any(1)
+                    seen = (codes[rows[i], :table] == codes[j, :table]).any(1)
                     near[i[seen], j[seen]] = False
-            links = near @ weight
-            root = roots(n, lambda i, near=near: near[i])
+                links[rows] = near @ weight
+                packed[rows] = np.packbits(near, axis=1)
+            root = roots(n, lambda i, bits=packed, n=n: np.unpackbits(bits[i], count=n).view(bool))
             some = links > 0
             yield pa.RecordBatch.from_pydict(
                 {"a": ids[some], "b": ids[root[some]], "links": links[some]})

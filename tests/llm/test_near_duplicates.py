@@ -87,3 +87,19 @@ def test_vectors_match_brute_force(spark):
         sum(linked(i, j) for j in range(n) if j != i) for i in range(n)]
     assert [got[i].component_id for i in range(n)] == components(n, linked)
     assert near_vectors(table.limit(0)).collect() == []
+
+
+def test_one_large_group_of_close_vectors(spark):
+    """Thousands of vectors that meet in the same buckets keep all their links."""
+    rng = np.random.default_rng(8)
+    given = rng.standard_normal(16) + 0.16 * rng.standard_normal((5000, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(given)],
+                                  "vec_id long, embedding array<double>")
+    unit = given / np.linalg.norm(given, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.95).sum(1) - 1
+    got = {r.vec_id: r for r in near_vectors(table).collect()}
+    assert len(got) == len(given)
+    found = sum(r.n_links for r in got.values())
+    assert all(r.n_links <= expected[i] for i, r in got.items())
+    assert expected.sum() > 1_000_000 and found >= 0.9999 * expected.sum()
+    assert {got[i].component_id for i in range(len(given)) if expected[i]} == {0}
