@@ -143,11 +143,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), id_col: s
     wanted = {s: min(MOST_REPEATS * blocks[s], round(targets[s] * blocks[s] / sizes[s]))
               if sizes[s] else 0 for s in sizes}
     draws = draw_counts(wanted, shards, random.Random(seed))
+    drawn = small_table(spark, [(*draw, blocks[draw.source]) for draw in draws],
+                        "shard int, source string, first long, before long, n long, blocks long")
     # Long runs of slots are cut, so that all tasks work out their share.
-    runs = [(shard, source, first + at, before + at, min(_RUN, n - at), blocks[source])
-            for shard, source, first, before, n in draws for at in range(0, n, _RUN)]
-    drawn = small_table(spark, runs, "shard int, source string, first long, before long, n long, "
-                                     "blocks long").repartition(len(runs) // 4 + 1, "shard", "before")
+    at = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(_RUN).cast("long")))
+    drawn = drawn.withColumn("at", at).select(
+        "shard", "source", "blocks", *[(F.col(c) + F.col("at")).alias(c) for c in ("first", "before")],
+        F.least(F.lit(_RUN), F.col("n") - F.col("at")).alias("n")
+    ).repartition(sum(draw.n for draw in draws) // (4 * _RUN) + 1, "shard", "before")
 
     def slot(i: Column) -> Column:
         nth = F.col("before") + i
