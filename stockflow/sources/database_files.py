@@ -1,15 +1,16 @@
 """Ledgers kept in SQLite files, read through a database connection.
 
 The files come as rows ``(path, content)``, so they are read wherever the
-cluster keeps them. A large file is read in several ranges of its key, each by a
-task of its own. Ranges are cut by rows, not by key values, so a gap in the
-keys leaves no task without work.
+cluster keeps them. A file is read in ranges of its key, and those of a large
+file are shared out among several tasks. Ranges are cut by rows, not by key
+values, so a gap in the keys leaves no task without work.
 """
 
 from __future__ import annotations
 
 import sqlite3
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from stockflow.schemas import LedgerKind
 
 ROWS_PER_RANGE = 500_000
+BYTES_PER_TASK = 128 << 20
 _BATCH_ROWS = 10_000
 _EDGES = """
 SELECT DISTINCT id FROM (SELECT id, ROW_NUMBER() OVER (ORDER BY id) - 1 AS place
@@ -40,50 +42,45 @@ def _opened(content: bytes | None) -> sqlite3.Connection:
     return database
 
 
-def _ranges(table: str, columns: list[str], rows: int) -> Callable[[pa.Array], pa.Array]:
-    def cut(contents: pa.Array) -> pa.Array:
-        """The key ranges of each file, or why it can't be read."""
-        out = []
-        for content in contents:
-            try:
-                database = _opened(content.as_py())
-                database.execute(f"SELECT {', '.join(columns)} FROM {table} LIMIT 1").fetchall()
-                edges = [None, *(r[0] for r in database.execute(_EDGES.format(table=table), (rows,))), None]
-                out.append([{"low": a, "high": b, "error": None}
-                            for a, b in zip(edges[:-1], edges[1:], strict=True)])
-            except sqlite3.Error as problem:
-                out.append([{"low": None, "high": None, "error": str(problem)}])
-        return pa.array(out, pa.list_(pa.struct(
-            {"low": pa.int64(), "high": pa.int64(), "error": pa.string()})))
-    return cut
-
-
-def _lines(content: bytes, query: str, low: int | None, high: int | None) -> Iterator[list[tuple]]:
-    """The lines of one key range, some at a time."""
-    found = _opened(content).execute(query, {"low": low, "high": high})
-    while some := found.fetchmany(_BATCH_ROWS):
-        yield some
-
-
-def _reader(kind: LedgerKind) -> Callable:
+def _ranges(database: sqlite3.Connection, kind: LedgerKind, rows: int) -> list[tuple[int | None, int | None]]:
+    """The key ranges of a file. Fails if the ledger or a column is missing."""
+    database.execute(f"SELECT {', '.join(kind.columns)} FROM {kind.name} LIMIT 1").fetchall()
+    edges = database.execute(_EDGES.format(table=kind.name), (rows,))
+    return list(pairwise([None, *(r[0] for r in edges), None]))
+
+
+def _reader(kind: LedgerKind, rows_per_range: int) -> Callable:
     texts = [f"CAST({c} AS TEXT)" for c in kind.text_columns]
     query = _LINES.format(table=kind.name, columns=", ".join(["id", *texts]))
     types = [pa.int64()] + [pa.string()] * len(texts)
 
+    def batch_of(path: str, error: str | None, lines: list[tuple]) -> pa.RecordBatch:
+        values = [pa.array(c, t) for c, t in zip(zip(*lines, strict=True), types, strict=True)]
+        same = [pa.array([x] * len(lines), pa.string()) for x in (path, error)]
+        return pa.RecordBatch.from_arrays([*same, *values], ["path", "error", *kind.columns])
+
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in zip(*batch.columns, strict=True):
-                path, content, low, high, error = (x.as_py() for x in row)
-                # A file that can't be read gives one line without values.
-                for some in ([(None,) * len(types)],) if error else _lines(content, query, low, high):
-                    values = [pa.array(c, t) for c, t in zip(zip(*some, strict=True), types, strict=True)]
-                    same = [pa.array([x] * len(some), pa.string()) for x in (path, error)]
-                    yield pa.RecordBatch.from_arrays([*same, *values], ["path", "error", *kind.columns])
+                path, content, part, parts = (x.as_py() for x in row)
+                try:
+                    database = _opened(content)
+                    ranges = _ranges(database, kind, rows_per_range)
+                except sqlite3.Error as problem:
+                    # A file that can't be read gives one line without values.
+                    if part == 0:
+                        yield batch_of(path, str(problem), [(None,) * len(types)])
+                    continue
+                for low, high in ranges[part::parts]:
+                    found = database.execute(query, {"low": low, "high": high})
+                    while some := found.fetchmany(_BATCH_ROWS):
+                        yield batch_of(path, None, some)
+                database.close()
     return read
 
 
-def scan_database_files(files: DataFrame, kind: LedgerKind,
-                        rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def scan_database_files(files: DataFrame, kind: LedgerKind, rows_per_range: int = ROWS_PER_RANGE,
+                        bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
     """All lines of the ledger ``kind`` in SQLite ``files (path, content)``.
 
     Returns ``path``, ``error`` and the ledger's columns, values unchanged; the
@@ -92,12 +89,13 @@ def scan_database_files(files: DataFrame, kind: LedgerKind,
     the reason. An empty ledger gives no rows. Lines that repeat a key or have
     none are read once each.
 
-    A file goes to one task for each ``rows_per_range`` of its lines, and only
-    some lines at a time are in memory beside it.
+    A file is read in ranges of ``rows_per_range`` lines. It goes to one task for
+    each ``bytes_per_task`` of its size, which share its ranges, and only some
+    lines at a time are in memory beside it.
     """
-    cut = F.arrow_udf(_ranges(kind.name, list(kind.columns), rows_per_range),
-                      "array<struct<low long, high long, error string>>")
-    ranges = files.select("path", "content", F.explode(cut("content")).alias("part"))
+    parts = F.greatest(F.lit(1), F.ceil(F.length("content") / bytes_per_task)).cast("int")
+    shares = (files.select("path", "content", parts.alias("parts"))
+              .select("path", "content", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "parts"))
     columns = ", ".join(f"{c} string" for c in kind.text_columns)
-    return (ranges.select("path", "content", "part.*").repartition("path", "low")
-            .mapInArrow(_reader(kind), f"path string, error string, id long, {columns}"))
+    return (shares.repartition("path", "part")
+            .mapInArrow(_reader(kind, rows_per_range), f"path string, error string, id long, {columns}"))

@@ -37,6 +37,19 @@ def test_every_line_once(spark, rows_per_range):
     assert len(found) == len(rows) + 1 + len(failed)
 
 
+@pytest.mark.parametrize("bytes_per_task", [5000, 1 << 20])
+def test_large_files_are_shared_out(spark, bytes_per_task):
+    rows = [(k, f"s{k}", *[None] * (len(ISSUES.columns) - 2)) for k in range(1000)]
+    files = spark.createDataFrame([("a", _file(rows)), ("broken", b"no database" * 1000)], "path string, content binary")
+    found = scan_database_files(files, ISSUES, 30, bytes_per_task)
+    # Python gets each content once, and no content waits in Spark for its ranges.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
+    lines = found.collect()
+    assert sorted(tuple(r[2:]) for r in lines if r.path == "a") == rows
+    assert [r.error is not None for r in lines if r.path == "broken"] == [True]
+
+
 def test_office_ledgers(spark, sf001):
     files = spark.read.parquet(f"{sf001}/ledger_databases.parquet").collect()
     expected = []
