@@ -12,6 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 GRAM = 3
+# Sorts and joins get more tasks as the texts grow. Their rows compress so well that
+# Spark, going by bytes, would put far too many of them into one task.
+_CHARACTERS_PER_TASK = 2_000_000
+_ROWS_PER_TASK = 250_000
 # Text that ends here still begins a sequence at its last character.
 _PADDING = "\0" * (GRAM - 1)
 
@@ -33,16 +37,18 @@ def build_search_index(texts: DataFrame, id_col: str, text_col: str, path: str)
     sequence, sorted by it) and ``grams`` (how many do). Ids must be unique; a
     null text holds nothing."""
     postings = texts.select(F.explode(_grams(F.lower(text_col))).alias("gram"), F.col(id_col).alias("id"))
+    characters = texts.agg(F.sum(F.length(text_col))).first()[0] or 0
     # A frequent sequence may fill several ranges.
-    (postings.repartitionByRange("gram", "id").sortWithinPartitions("gram", "id")
+    (postings.repartitionByRange(1 + characters // _CHARACTERS_PER_TASK, "gram", "id").sortWithinPartitions("gram", "id")
      .write.mode("overwrite").parquet(f"{path}/postings"))
     (texts.sparkSession.read.parquet(f"{path}/postings").groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
      .write.mode("overwrite").parquet(f"{path}/grams"))
 
 
-def _candidates(spark: SparkSession, path: str, searches: DataFrame) -> DataFrame:
+def _candidates(spark: SparkSession, path: str, searches: DataFrame, n_texts: int) -> tuple[DataFrame, int]:
     """Rows ``search, terms, id``: texts that hold the rarest sequence of each
-    search (``search, terms``)."""
+    search (``search, terms``). They are dealt out by id to as many tasks as their
+    join with all ``n_texts`` texts needs, which is returned too."""
     postings, known = (spark.read.parquet(f"{path}/{name}") for name in ("postings", "grams"))
     # A term that is shorter than a sequence is the beginning of some.
     beginnings = known.select("gram", "n", F.explode(F.array(
@@ -54,9 +60,13 @@ def _candidates(spark: SparkSession, path: str, searches: DataFrame) -> DataFram
     # What no text holds has no size, and is the rarest of all.
     rarest = (searches.select("search", "terms", F.explode(probes).alias("probe"))
               .join(sizes, "probe", "left").groupBy("search", "terms")
-              .agg(F.min(F.struct(F.coalesce("n", F.lit(0)), "probe"))["probe"].alias("probe")))
-    return (rarest.join(beginnings.select("probe", "gram"), "probe").join(postings, "gram")
-            .select("search", "terms", "id").distinct())
+              .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "probe")).alias("least"))
+              .select("search", "terms", "least.*"))
+    tasks = 1 + (n_texts + (rarest.agg(F.sum("n")).first()[0] or 0)) // _ROWS_PER_TASK
+    wanted = rarest.join(beginnings.select("probe", "gram"), "probe").select("search", "terms", "gram")
+    # The searches are held in memory, and the postings stream past them unsorted.
+    found = wanted.hint("shuffle_hash").join(postings, "gram").select("search", "terms", "id")
+    return found.repartition(tasks, "id").distinct(), tasks
 
 
 def search_by_index(texts: DataFrame, queries: DataFrame, path: str, id_col: str, text_col: str,
@@ -74,11 +84,12 @@ def search_by_index(texts: DataFrame, queries: DataFrame, path: str, id_col: str
     if any_term:
         searches = searches.select("search", F.explode("terms").alias("t")).select(
             "search", F.array("t").alias("terms"))
-    found = _candidates(texts.sparkSession, path, searches).withColumnRenamed("id", id_col)
+    found, tasks = _candidates(texts.sparkSession, path, searches, texts.count())
+    found = found.withColumnRenamed("id", id_col)
     text = F.lower(text_col)
     # Spark moves a forall() over columns of both sides below the join, but not this.
     all_found = F.aggregate("terms", F.lit(True), lambda found, x: found & F.contains(text, x))
-    matches = found.join(texts, id_col).where(all_found)
+    matches = found.join(texts.repartition(tasks, id_col), id_col).where(all_found)
     rows = matches.select(F.col("search").alias(query_col), *texts.columns)
     if any_term:
         rows = rows.dropDuplicates([query_col, id_col])

@@ -9,6 +9,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from stockflow.operators import search_index
 from stockflow.operators.browse import list_ledger
 from stockflow.operators.pages import index_pages, indexed_page, indexed_rows
 from stockflow.operators.search import search_all_terms, search_any_term
@@ -36,6 +37,19 @@ def test_search_by_index_equals_a_scan(spark, sf0001, scratch):
         assert sorted(found) == sorted(expected)
 
 
+def test_more_texts_get_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(search_index, "_CHARACTERS_PER_TASK", 1000)
+    monkeypatch.setattr(search_index, "_ROWS_PER_TASK", 100)
+    texts = spark.range(2000).select("id", F.concat(F.lit("Falla "), "id").alias("text"))
+    build_search_index(texts, "id", "text", scratch)
+    assert len(spark.read.parquet(f"{scratch}/postings").inputFiles()) > 16
+    asked = spark.createDataFrame([("falla 19",), ("FALLA",)], "query string")
+    found = search_by_index(texts, asked, scratch, "id", "text")
+    assert found.rdd.getNumPartitions() > 20
+    expected = [("FALLA", i) for i in range(2000)] + [("falla 19", i) for i in range(2000) if "19" in str(i)]
+    assert sorted((r.query, r.id) for r in found.collect()) == expected
+
+
 def test_indexed_pages_equal_the_listing(spark, sf0001, scratch):
     rows = ledger(spark, sf0001, "salidas")
     middle = rows.agg(F.expr("percentile(id, 0.6)").cast("long")).first()[0]
